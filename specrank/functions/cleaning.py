@@ -40,7 +40,7 @@ def parse_error(cleaned: Column, kind: str) -> Column:
     pattern = INTEGER_PATTERN if kind == "long" else DECIMAL_PATTERN
     ok = cleaned.rlike(pattern)
     if kind == "long":
-        ok = ok & F.try_cast(cleaned, "int").isNotNull()
+        ok = ok & cleaned.try_cast("int").isNotNull()
     return (F.coalesce(cleaned, F.lit("")) != "") & ~F.coalesce(ok, F.lit(False))
 
 
@@ -53,9 +53,9 @@ def parse_typed(cleaned: Column, kind: str, on_error: str = "fail") -> Column:
     if kind not in ("long", "double"):
         raise ValueError(f"kind must be 'long' or 'double', got {kind!r}")
     if kind == "long":
-        value = F.try_cast(cleaned, "int").cast("long")
+        value = cleaned.try_cast("int").cast("long")
     else:
-        value = F.try_cast(cleaned, "double")
+        value = cleaned.try_cast("double")
     err = parse_error(cleaned, kind)
     if on_error == "fail":
         return F.when(

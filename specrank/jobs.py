@@ -14,12 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specrank import presets
+from specrank.functions import cleaning as C
 from specrank.functions.formatting import format_score as format_score_col
 from specrank.functions.formatting import value_with_count as value_with_count_col
+from specrank.operators import extract as X
 from specrank.operators import filters, ranking
+from specrank.operators import links as L
+from specrank.operators import records as R
+from specrank.operators import upsert as U
+from specrank.plans import pipeline as P
 from specrank.plans import report as report_plans
+from specrank.schema import RECORD_COLUMNS
 from specrank.session import run_folder
+from specrank.sources import jsonl as J
 from specrank.sources import tables
+from specrank.sources.pages import latest_pages as _latest_pages
+from specrank.sources.pages import page_lookup as _page_lookup
+from specrank.sources.versioned import read_current, write_version
 
 
 def _cars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,3 +168,368 @@ def value_with_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed car table, read with its declared schema."""
     return _cars(spark, tables_dir)
+
+
+# --- stored pages ----------------------------------------------------------------
+
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.catalog_pages(spark, tables_dir)
+
+
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.latest_parsed_pages(_pages(spark, tables_dir))
+
+
+def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.link_table(_parsed(spark, tables_dir))
+
+
+def latest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current copy per stored URL."""
+    return _latest_pages(_pages(spark, tables_dir))
+
+
+def page_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every linked URL joined to its current stored page, flagged when absent."""
+    return _page_lookup(_pages(spark, tables_dir), on_error="null")
+
+
+# --- extraction from current pages ----------------------------------------------
+
+
+def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every anchor inside a link container of every current page."""
+    return X.extract_links(_parsed(spark, tables_dir))
+
+
+def extract_labelled_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw first value text per spec page and spec label."""
+    return X.extract_labelled_value(_parsed(spark, tables_dir))
+
+
+def extract_nth_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second report block (LPG) of each fuel page."""
+    return X.extract_nth_value(_parsed(spark, tables_dir))
+
+
+def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title text of every current page."""
+    return X.extract_text(_parsed(spark, tables_dir))
+
+
+def extract_text_containing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating-count heading of each rating page."""
+    return X.extract_text_containing(_parsed(spark, tables_dir))
+
+
+def spec_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 typed specification fields of each current spec page."""
+    return R.spec_fields(_parsed(spark, tables_dir), on_error="null")
+
+
+def fuel_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report counts and consumption averages of each current fuel page."""
+    return R.fuel_fields(_parsed(spark, tables_dir), on_error="null").drop("fuel_url")
+
+
+def rating_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating count and average rating of each current rating page."""
+    return R.rating_fields(_parsed(spark, tables_dir), on_error="null").drop("rating_url")
+
+
+def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.extract_labelled_value(_parsed(spark, tables_dir))
+
+
+def parse_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each numeric spec value text after cleaning, parsed leniently."""
+    labels = {lbl: key for key, lbl, _, _ in presets.SPEC_LABELS if key != "fuel"}
+    text = F.col("text")
+    units = presets.SPEC_UNITS
+    cleaned = F.lit(None).cast("string")
+    kind_double = F.lit(False)
+    for lbl, key in labels.items():
+        if key in ("length", "width", "height", "trunk", "cc", "vmax", "weight"):
+            c = C.strip_unit(text, units[key])
+        elif key == "acc":
+            c = C.decimal_comma(C.strip_unit(text, units["acc"]))
+        elif key == "hp":
+            c = C.token_at(F.trim(text), 0)
+        elif key == "years":
+            c = F.get(F.split(F.trim(text), " "), 1)
+        else:
+            c = text
+        cleaned = F.when(F.col("label") == lbl, c).otherwise(cleaned)
+        if key == "acc":
+            kind_double = kind_double | (F.col("label") == lbl)
+    rows = _labelled(spark, tables_dir).where(F.col("label").isin(list(labels))).withColumn("cleaned", cleaned)
+    err = F.when(
+        F.col("_double"), C.parse_error(F.col("cleaned"), "double")
+    ).otherwise(C.parse_error(F.col("cleaned"), "long"))
+    return rows.withColumn("_double", kind_double).select(
+        "url",
+        "label",
+        "cleaned",
+        F.when(~F.col("_double"), C.parse_typed(F.col("cleaned"), "long", "null")).alias("value_long"),
+        F.when(F.col("_double"), C.parse_typed(F.col("cleaned"), "double", "null")).alias("value_double"),
+        err.alias("error"),
+    )
+
+
+def strip_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spec value texts with their unit removed."""
+    units = {lbl: presets.SPEC_UNITS[key] for key, lbl, _, _ in presets.SPEC_LABELS if key in presets.SPEC_UNITS and key != "acc"}
+    stripped = F.lit(None).cast("string")
+    for lbl, unit in units.items():
+        stripped = F.when(F.col("label") == lbl, C.strip_unit(F.col("text"), unit)).otherwise(stripped)
+    return (
+        _labelled(spark, tables_dir)
+        .where(F.col("label").isin(list(units)))
+        .select("url", "label", stripped.alias("stripped"))
+    )
+
+
+def _detail_texts(parsed: DataFrame) -> DataFrame:
+    """(url, item, raw) for acceleration, both fuel averages and rating."""
+    spec = parsed.where(X.is_spec_page()).select("url", F.lit("acc").alias("item"), X.nth_value("acc").alias("raw"))
+    fuel = parsed.where(X.is_fuel_page())
+    fuel_rows = fuel.select("url", F.lit("fuel_avg").alias("item"), X.nth_value("average", 0).alias("raw")).unionByName(
+        fuel.select("url", F.lit("lpg_fuel_avg").alias("item"), X.nth_value("average", 1).alias("raw"))
+    )
+    rating = parsed.where(X.is_rating_page()).select(
+        "url", F.lit("rating").alias("item"), X.nth_value("rating", 0).alias("raw")
+    )
+    return spec.unionByName(fuel_rows).unionByName(rating).where(F.col("raw").isNotNull())
+
+
+def decimal_comma(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decimal commas turned into points in every decimal text."""
+    rows = _detail_texts(_parsed(spark, tables_dir))
+    return rows.select("url", "item", "raw", C.decimal_comma(F.col("raw")).alias("text"))
+
+
+def dash_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fuel-average texts with every minus sign removed."""
+    rows = _detail_texts(_parsed(spark, tables_dir)).where(F.col("item").isin("fuel_avg", "lpg_fuel_avg"))
+    return rows.select("url", "item", "raw", C.dash_to_null(F.col("raw")).alias("cleaned"))
+
+
+def token_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Power figure (token 0) and rating count (token 1) texts."""
+    parsed = _parsed(spark, tables_dir)
+    hp = parsed.where(X.is_spec_page() & X.nth_value("hp").isNotNull()).select(
+        "url", F.lit("hp").alias("item"), C.token_at(X.nth_value("hp"), 0).alias("token")
+    )
+    count = parsed.where(X.is_rating_page() & F.col("rating_heading").isNotNull()).select(
+        "url", F.lit("rating_count").alias("item"), C.token_at(F.col("rating_heading"), 1).alias("token")
+    )
+    return hp.unionByName(count)
+
+
+def year_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last production year of each spec page."""
+    parsed = _parsed(spark, tables_dir).where(X.is_spec_page() & X.nth_value("years").isNotNull())
+    years = C.year_range(X.nth_value("years"), on_error="null")
+    return parsed.select("url", X.nth_value("years").alias("text"), years["year_from"].alias("year_from"), years["year_to"].alias("year_to"))
+
+
+def clean_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Car name of each spec page, from its title."""
+    parsed = _parsed(spark, tables_dir).where(X.is_spec_page())
+    return parsed.select("url", C.clean_title(X.title_text()).alias("name"))
+
+
+def extract_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Present but unconvertible values of current detail pages.
+
+    Writes the lenient spec, fuel and rating field tables (bad values null)
+    and the quarantine table under the run folder; returns the quarantine.
+    """
+    parsed = _parsed(spark, tables_dir).checkpoint()
+    out = run_folder(spark, "extract_with_quarantine")
+    R.spec_fields(parsed, "null").write.parquet(f"{out}/spec_fields")
+    R.fuel_fields(parsed, "null").write.parquet(f"{out}/fuel_fields")
+    R.rating_fields(parsed, "null").write.parquet(f"{out}/rating_fields")
+    R.quarantined_values(parsed).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+# --- the catalogue walk ------------------------------------------------------------
+
+
+def links_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand paths linked from each site's seed page."""
+    return L.links_brands(_links(spark, tables_dir))
+
+
+def _step(spark: SparkSession, tables_dir: str, name: str, with_pos: bool) -> DataFrame:
+    step = L.walk_steps(_links(spark, tables_dir))[name]
+    cols = ["root", "parent", "pos", "path"] if with_pos else ["root", "parent", "path"]
+    return L.occurrences(step).select(*cols)
+
+
+def links_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model paths of every brand page."""
+    return _step(spark, tables_dir, "models", True)
+
+
+def links_generations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generation paths of every model page, or the model path itself."""
+    return _step(spark, tables_dir, "generations", False)
+
+
+def links_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version paths of every generation page, or the generation path itself."""
+    return _step(spark, tables_dir, "versions", False)
+
+
+def links_engines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engine paths of every version (or fallback) page."""
+    return _step(spark, tables_dir, "engines", False)
+
+
+def catalog_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bag of engine paths of every stored site."""
+    return L.occurrences(L.catalog_walk(_links(spark, tables_dir))).select("root", "path")
+
+
+def sibling_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spec, fuel and rating URL of each distinct engine path."""
+    walk = L.catalog_walk(_links(spark, tables_dir))
+    return walk.select(C.sibling_urls(F.col("root"), F.col("path")).alias("s")).select("s.*")
+
+
+def assemble_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One 22-field record per engine link occurrence (lenient)."""
+    parsed = _parsed(spark, tables_dir).checkpoint()
+    walk = L.catalog_walk(L.link_table(parsed))
+    return R.assemble_records(walk, parsed, on_error="null")
+
+
+def page_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortest link depth of every page reachable from its site's seed."""
+    return L.page_depth(spark, _parsed(spark, tables_dir).checkpoint())
+
+
+def unreachable_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pages that their site's seed no longer reaches."""
+    pages = _pages(spark, tables_dir)
+    reached = page_depth(spark, tables_dir).select("url")
+    stored = pages.groupBy("url").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("fetched_at").alias("last_fetched_at")
+    )
+    return stored.join(reached, "url", "left_anti").select("url", "copies", "last_fetched_at")
+
+
+def skipped_engine_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engine links on pages the walk replaced by their child links."""
+    return L.skipped_engine_links(_links(spark, tables_dir))
+
+
+def leaf_fallback_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model and generation pages passed on because they listed no children."""
+    return L.leaf_fallback_paths(_links(spark, tables_dir))
+
+
+def duplicate_engine_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engines reached more than once."""
+    return L.duplicate_engine_links(_links(spark, tables_dir))
+
+
+def missing_linked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages the walk or record assembly needs that the store lacks."""
+    pages = _pages(spark, tables_dir)
+    return L.missing_linked_pages(_links(spark, tables_dir), pages.select("url"))
+
+
+def approx_criterion_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Criterion scores from approximate percent ranks (one sketch pass)."""
+    return ranking.approx_criterion_scores(filters.shortlist(_cars(spark, tables_dir)))
+
+
+def approx_ranked_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-100 report scored from approximate percent ranks."""
+    scored = ranking.weighted_score(ranking.approx_criterion_scores(filters.shortlist(_cars(spark, tables_dir))))
+    return report_plans.report(ranking.number_top_rows(ranking.top_k(scored, presets.TOP_K))).orderBy("no")
+
+
+# --- record lines and crawl runs ---------------------------------------------------
+
+
+def _scanned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return J.parse_record_lines(tables.record_lines(spark, tables_dir))
+
+
+def _good_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return J.well_formed(_scanned(spark, tables_dir))
+
+
+def jsonl_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed car table written as JSON Lines; returns the written lines."""
+    out = f"{run_folder(spark, 'jsonl_write')}/records.jsonl"
+    J.write_jsonl(_cars(spark, tables_dir), out, mode="overwrite")
+    return J.read_jsonl_text(spark, out)
+
+
+def jsonl_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored JSON line parsed with the declared schema, corrupt flagged."""
+    return J.jsonl_scan(tables.record_lines(spark, tables_dir))
+
+
+def json_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed lines written as a Parquet record table (corrupt lines
+    quarantined beside it); returns the table as read back."""
+    out = run_folder(spark, "json_to_parquet")
+    J.json_to_parquet(_scanned(spark, tables_dir), f"{out}/records.parquet", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/records.parquet")
+
+
+def crawl_run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line counts, corrupt lines, repeated URLs and gaps per crawl run."""
+    return U.run_health(tables.crawl_runs(spark, tables_dir), _scanned(spark, tables_dir))
+
+
+def _upserted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.upsert_records(_cars(spark, tables_dir), _good_lines(spark, tables_dir), tables.crawl_runs(spark, tables_dir))
+
+
+def upsert_crawl_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The car table merged with newer crawl lines, written as a new version
+    of the merged table and read back."""
+    table = f"{run_folder(spark, 'upsert_crawl_records')}/cars"
+    write_version(_upserted(spark, tables_dir), table)
+    return read_current(spark, table)
+
+
+def ranked_current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report over the merged, current car table."""
+    merged = _upserted(spark, tables_dir).select(*RECORD_COLUMNS)
+    return report_plans.ranked_shortlist(merged, presets.TOP_K)
+
+
+def record_changes_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engines added, removed or changed between consecutive crawls of a site."""
+    return U.record_changes(_cars(spark, tables_dir), _good_lines(spark, tables_dir), tables.crawl_runs(spark, tables_dir))
+
+
+def resume_stopped_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engine URLs each stopped run still has to write."""
+    walk = L.catalog_walk(_links(spark, tables_dir))
+    return U.resume_targets(tables.crawl_runs(spark, tables_dir), _good_lines(spark, tables_dir), walk)
+
+
+# --- end to end ---------------------------------------------------------------------
+
+
+def crawl_to_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawler as a batch job: one JSON record per engine link."""
+    out = f"{run_folder(spark, 'crawl_to_jsonl')}/records.jsonl"
+    return P.crawl_to_jsonl(_pages(spark, tables_dir), out, on_error="null")
+
+
+def pages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pages to the top-100 report, through JSON Lines and Parquet."""
+    out = run_folder(spark, "pages_to_report")
+    return P.pages_to_report(spark, _pages(spark, tables_dir), out, on_error="null").report

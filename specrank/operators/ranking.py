@@ -32,9 +32,7 @@ def _stack_criteria(
 ) -> DataFrame:
     """Long form: one row per input row and criterion, value cast to double."""
     pairs = ", ".join(f"'{c.column}', CAST(`{c.column}` AS DOUBLE)" for c in criteria)
-    keep_sql = ", ".join(f"`{k}`" for k in keep)
-    prefix = f"{keep_sql}, " if keep_sql else ""
-    return df.selectExpr(f"{prefix}stack({len(criteria)}, {pairs}) AS (criterion, value)")
+    return df.selectExpr(*[f"`{k}`" for k in keep], f"stack({len(criteria)}, {pairs}) AS (criterion, value)")
 
 
 def _directions(criteria: tuple[Criterion, ...]) -> Column:
@@ -262,3 +260,60 @@ def rank_all_rows(df: DataFrame) -> DataFrame:
     joined = tagged.join(F.broadcast(offsets), "_pid")
     no = F.col("_off") + (F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)) + 1
     return joined.withColumn("no", no.cast("long")).drop("_pid", "_mid", "_off")
+
+
+def _required_ranks(n: int) -> dict[str, int]:
+    """Rows that must come strictly before a value for each bucket test."""
+    import math
+
+    return {
+        "ge75": math.ceil(0.75 * (n - 1)),
+        "gt50": math.floor(0.5 * (n - 1)) + 1,
+        "gt25": math.floor(0.25 * (n - 1)) + 1,
+    }
+
+
+def approx_criterion_scores(
+    df: DataFrame,
+    criteria: tuple[Criterion, ...] = presets.CRITERIA,
+    grid: int = 1000,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Bucket scores from approximate percent ranks, in one aggregation pass.
+
+    One ``percentile_approx`` sketch per criterion (descending criteria on
+    the negated value) gives the values at ranks ``i / grid``. A test such
+    as ``p >= 0.75`` holds exactly when at least ``r`` rows come strictly
+    before the value, that is when the value exceeds the ``r``-th smallest
+    one; the sketch answers that with a rank error below
+    ``n / grid + n / accuracy``, so a percent rank is off by at most about
+    0.0011 and only rows that close to a bucket edge can change bucket.
+    The sketches are a bounded summary of ``grid`` numbers per criterion
+    whatever the size of the table; the scoring is a projection.
+    Criterion columns are expected to be non-null, as after the shortlist.
+    """
+    probs = [i / grid for i in range(1, grid + 1)]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for c in criteria:
+        v = F.col(c.column).cast("double")
+        aggs.append(F.percentile_approx(v if c.ascending else -v, probs, accuracy).alias(c.column))
+    row = df.agg(*aggs).collect()[0]
+    n = int(row["n"])
+    cols = {}
+    for c in criteria:
+        qs = row[c.column] or []
+        v = F.col(c.column).cast("double")
+        tests = []
+        for name, _, _ in _TESTS:
+            r = _required_ranks(n)[name]
+            if n <= 1 or not qs:
+                tests.append(F.lit(False))
+                continue
+            if r <= 0:
+                tests.append(v.isNotNull())
+                continue
+            i = min(grid, max(1, -(-r * grid // n)))
+            q = float(qs[i - 1])
+            tests.append(F.coalesce(v > F.lit(q), F.lit(False)) if c.ascending else F.coalesce(v < F.lit(-q), F.lit(False)))
+        cols[c.score_column] = bucket_from_tests(*tests, BUCKETS[c.buckets])
+    return df.withColumns(cols)
