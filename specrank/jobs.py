@@ -31,6 +31,9 @@ from specrank.sources import tables
 from specrank.sources.pages import latest_pages as _latest_pages
 from specrank.sources.pages import page_lookup as _page_lookup
 from specrank.sources.versioned import read_current, write_version
+from specrank.streaming import lines as SL
+from specrank.streaming import pages as SP
+from specrank.streaming.common import table_stream
 
 
 def _cars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -533,3 +536,33 @@ def pages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored pages to the top-100 report, through JSON Lines and Parquet."""
     out = run_folder(spark, "pages_to_report")
     return P.pages_to_report(spark, _pages(spark, tables_dir), out, on_error="null").report
+
+
+# --- streams ------------------------------------------------------------------------
+
+
+def stream_new_shortlist_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortlist alerts from the record lines read as a stream."""
+    out = run_folder(spark, "stream_new_shortlist_entries")
+    schema = tables.record_lines(spark, tables_dir).schema
+    stream = table_stream(spark, tables_dir, "record_lines.parquet", schema)
+    return SL.run_shortlist_alerts(stream, f"{out}/alerts", f"{out}/checkpoint")
+
+
+def stream_lines_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The car table kept current per URL from the record lines stream."""
+    out = run_folder(spark, "stream_lines_upsert")
+    schema = tables.record_lines(spark, tables_dir).schema
+    stream = table_stream(spark, tables_dir, "record_lines.parquet", schema)
+    updates, _ = SL.run_lines_upsert(spark, stream, tables.crawl_runs(spark, tables_dir), out)
+    return SL.current_table(spark, _cars(spark, tables_dir), updates)
+
+
+def stream_pages_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current record per engine URL from the page store read as a stream."""
+    out = run_folder(spark, "stream_pages_to_records")
+    schema = _pages(spark, tables_dir).schema
+    stream = table_stream(spark, tables_dir, "catalog_pages.parquet", schema)
+    updates = SP.run_pages_stream(stream, out)
+    parsed = SP.current_parsed_pages(spark, updates)
+    return SP.current_records(parsed)
