@@ -181,12 +181,19 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.catalog_pages(spark, tables_dir)
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.latest_parsed_pages(_pages(spark, tables_dir))
+_SPEC = (C.SPEC_SEGMENT,)
+_FUEL = (C.FUEL_SEGMENT,)
+_RATING = (C.RATING_SEGMENT,)
+
+
+def _parsed(spark: SparkSession, tables_dir: str, segments: tuple[str, ...] | None = None) -> DataFrame:
+    return X.latest_parsed_pages(_pages(spark, tables_dir), segments)
 
 
 def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.link_table(_parsed(spark, tables_dir))
+    """Link table of every stored page (markup parsed only where it can
+    hold container links)."""
+    return L.materialize(L.link_table(X.latest_link_pages(_pages(spark, tables_dir))))
 
 
 def latest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,12 +216,12 @@ def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_labelled_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw first value text per spec page and spec label."""
-    return X.extract_labelled_value(_parsed(spark, tables_dir))
+    return X.extract_labelled_value(_parsed(spark, tables_dir, _SPEC))
 
 
 def extract_nth_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second report block (LPG) of each fuel page."""
-    return X.extract_nth_value(_parsed(spark, tables_dir))
+    return X.extract_nth_value(_parsed(spark, tables_dir, _FUEL))
 
 
 def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,26 +231,26 @@ def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_text_containing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating-count heading of each rating page."""
-    return X.extract_text_containing(_parsed(spark, tables_dir))
+    return X.extract_text_containing(_parsed(spark, tables_dir, _RATING))
 
 
 def spec_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 16 typed specification fields of each current spec page."""
-    return R.spec_fields(_parsed(spark, tables_dir), on_error="null")
+    return R.spec_fields(_parsed(spark, tables_dir, _SPEC), on_error="null")
 
 
 def fuel_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report counts and consumption averages of each current fuel page."""
-    return R.fuel_fields(_parsed(spark, tables_dir), on_error="null").drop("fuel_url")
+    return R.fuel_fields(_parsed(spark, tables_dir, _FUEL), on_error="null").drop("fuel_url")
 
 
 def rating_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating count and average rating of each current rating page."""
-    return R.rating_fields(_parsed(spark, tables_dir), on_error="null").drop("rating_url")
+    return R.rating_fields(_parsed(spark, tables_dir, _RATING), on_error="null").drop("rating_url")
 
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_labelled_value(_parsed(spark, tables_dir))
+    return X.extract_labelled_value(_parsed(spark, tables_dir, _SPEC))
 
 
 def parse_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,19 +316,19 @@ def _detail_texts(parsed: DataFrame) -> DataFrame:
 
 def decimal_comma(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decimal commas turned into points in every decimal text."""
-    rows = _detail_texts(_parsed(spark, tables_dir))
+    rows = _detail_texts(_parsed(spark, tables_dir, _SPEC + _FUEL + _RATING))
     return rows.select("url", "item", "raw", C.decimal_comma(F.col("raw")).alias("text"))
 
 
 def dash_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fuel-average texts with every minus sign removed."""
-    rows = _detail_texts(_parsed(spark, tables_dir)).where(F.col("item").isin("fuel_avg", "lpg_fuel_avg"))
+    rows = _detail_texts(_parsed(spark, tables_dir, _FUEL)).where(F.col("item").isin("fuel_avg", "lpg_fuel_avg"))
     return rows.select("url", "item", "raw", C.dash_to_null(F.col("raw")).alias("cleaned"))
 
 
 def token_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Power figure (token 0) and rating count (token 1) texts."""
-    parsed = _parsed(spark, tables_dir)
+    parsed = _parsed(spark, tables_dir, _SPEC + _RATING)
     hp = parsed.where(X.is_spec_page() & X.nth_value("hp").isNotNull()).select(
         "url", F.lit("hp").alias("item"), C.token_at(X.nth_value("hp"), 0).alias("token")
     )
@@ -333,14 +340,14 @@ def token_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last production year of each spec page."""
-    parsed = _parsed(spark, tables_dir).where(X.is_spec_page() & X.nth_value("years").isNotNull())
+    parsed = _parsed(spark, tables_dir, _SPEC).where(X.is_spec_page() & X.nth_value("years").isNotNull())
     years = C.year_range(X.nth_value("years"), on_error="null")
     return parsed.select("url", X.nth_value("years").alias("text"), years["year_from"].alias("year_from"), years["year_to"].alias("year_to"))
 
 
 def clean_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Car name of each spec page, from its title."""
-    parsed = _parsed(spark, tables_dir).where(X.is_spec_page())
+    parsed = _parsed(spark, tables_dir, _SPEC).where(X.is_spec_page())
     return parsed.select("url", C.clean_title(X.title_text()).alias("name"))
 
 
@@ -350,7 +357,7 @@ def extract_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the lenient spec, fuel and rating field tables (bad values null)
     and the quarantine table under the run folder; returns the quarantine.
     """
-    parsed = _parsed(spark, tables_dir).checkpoint()
+    parsed = _parsed(spark, tables_dir, _SPEC + _FUEL + _RATING).checkpoint()
     out = run_folder(spark, "extract_with_quarantine")
     R.spec_fields(parsed, "null").write.parquet(f"{out}/spec_fields")
     R.fuel_fields(parsed, "null").write.parquet(f"{out}/fuel_fields")
@@ -406,8 +413,8 @@ def sibling_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One 22-field record per engine link occurrence (lenient)."""
-    parsed = _parsed(spark, tables_dir).checkpoint()
-    walk = L.catalog_walk(L.link_table(parsed))
+    parsed = _parsed(spark, tables_dir, _SPEC + _FUEL + _RATING).checkpoint()
+    walk = L.catalog_walk(L.materialize(L.link_table(parsed)))
     return R.assemble_records(walk, parsed, on_error="null")
 
 

@@ -87,12 +87,47 @@ def latest_copies(df: DataFrame) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def latest_parsed_pages(pages: DataFrame) -> DataFrame:
-    """Parsed latest copy of every stored URL, with its site root and path."""
+def under_segments(segments: tuple[str, ...]) -> Column:
+    """True for URLs whose site path starts with one of ``/<segment>/``."""
+    path = site_path(F.col("url"))
+    test = F.lit(False)
+    for seg in segments:
+        test = test | path.startswith(f"/{seg}/")
+    return test
+
+
+def latest_parsed_pages(pages: DataFrame, segments: tuple[str, ...] | None = None) -> DataFrame:
+    """Parsed latest copy of every stored URL, with its site root and path.
+
+    With ``segments``, only pages under those top-level path segments are
+    parsed (for instance ``("spalanie",)`` for fuel pages); the URL filter
+    runs in the scan, before any markup reaches Python.
+    """
+    if segments:
+        pages = pages.where(under_segments(segments))
     parsed = latest_copies(parse_pages(pages, ["page_id", "url", "fetched_at"]))
     return parsed.withColumn("root", site_root(F.col("url"))).withColumn("path", site_path(F.col("url")))
 
 
+def latest_link_pages(pages: DataFrame) -> DataFrame:
+    """Latest copy of every stored URL with its container links only.
+
+    A page whose markup does not mention any link-container class cannot
+    hold container links, so only pages that do are sent to the parser;
+    the others get an empty link list without leaving the JVM. Every stored
+    URL keeps a row, so a failed lookup still means a missing page.
+    """
+    marker = F.lit(False)
+    for cls in presets.LINK_CONTAINERS:
+        marker = marker | F.col("html").contains(cls)
+    base = ["page_id", "url", "fetched_at"]
+    marked = parse_pages(pages.where(marker), base).select(*base, "links")
+    empty = F.array().cast(PARSED_FIELDS[0].dataType)
+    plain = pages.where(~marker).select(*base, empty.alias("links"))
+    latest = latest_copies(marked.unionByName(plain))
+    return latest.withColumn("root", site_root(F.col("url"))).withColumn("path", site_path(F.col("url")))
+
+
 # --- page kinds ----------------------------------------------------------------
 
 

@@ -38,6 +38,16 @@ def link_table(parsed: DataFrame) -> DataFrame:
     )
 
 
+def materialize(links: DataFrame) -> DataFrame:
+    """Hash-partition the link table by URL and checkpoint it.
+
+    Every step of the walk joins with the link table on URL; a partitioned,
+    checkpointed table is parsed once and never shuffled again, so each
+    step only moves its frontier.
+    """
+    return links.repartition("url").checkpoint()
+
+
 def links_brands(links: DataFrame) -> DataFrame:
     """Brand links of every site's seed page: root, pos, path."""
     seeds = links.where(F.col("path") == presets.SEED_PATH)

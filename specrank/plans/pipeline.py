@@ -38,7 +38,7 @@ def parsed_current_pages(pages: DataFrame) -> DataFrame:
 
 def crawl_records(parsed: DataFrame, on_error: str = "null") -> DataFrame:
     """One record per engine link occurrence reached by the walk."""
-    links = L.link_table(parsed)
+    links = L.materialize(L.link_table(parsed))
     walk = L.catalog_walk(links, on_error)
     return R.assemble_records(walk, parsed, on_error)
 
@@ -69,9 +69,9 @@ def pages_to_report(
     from the Parquet table as read back.
     """
     parsed = parsed_current_pages(pages)
-    links = L.link_table(parsed)
+    links = L.materialize(L.link_table(parsed))
     L.missing_linked_pages(links, pages.select("url")).write.parquet(f"{workdir}/missing_pages")
-    records = crawl_records(parsed, on_error)
+    records = R.assemble_records(L.catalog_walk(links, on_error), parsed, on_error)
     jsonl_path = f"{workdir}/records.jsonl"
     parquet_path = f"{workdir}/records.parquet"
     J.write_jsonl(records, jsonl_path, mode="errorifexists")
