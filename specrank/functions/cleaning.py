@@ -144,3 +144,9 @@ def site_path(url: Column) -> Column:
     """The site-relative path of an absolute URL, from its third '/' on."""
     root = site_root(url)
     return F.substring(url, F.length(root) + 1, 1 << 30)
+
+
+def fail_if(condition: Column, message: Column) -> Column:
+    """A filter condition that is true for good rows and fails the job on a
+    row where ``condition`` holds; use as ``df.where(fail_if(...))``."""
+    return F.when(F.coalesce(condition, F.lit(False)), F.raise_error(message)).otherwise(F.lit(True)).cast("boolean")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from specrank import presets
 from specrank.functions.cleaning import fuel_path, rating_path
+from specrank.operators.checks import fail_on_any
 from specrank.operators.extract import is_spec_page
 
 
@@ -70,14 +71,11 @@ def fetch(paths: DataFrame, links: DataFrame, on_error: str = "null") -> DataFra
     the job, as the crawler did.
     """
     front = _frontier(paths).withColumn("url", F.concat("root", "path"))
-    page = links.drop("root", "path").withColumn("_stored", F.lit(True))
+    page = links.drop("root", "path")
     if on_error == "fail":
-        joined = front.join(page, "url", "left")
-        check = F.when(
-            F.col("_stored").isNull(), F.raise_error(F.concat(F.lit("linked page not stored: "), F.col("url")))
-        )
-        return joined.withColumn("_check", check).where(F.col("_check").isNull()).drop("_check", "_stored")
-    return front.join(page, "url", "inner").drop("_stored")
+        missing = front.join(page.select("url"), "url", "left_anti")
+        fail_on_any(missing, F.concat(F.lit("linked page not stored: "), F.col("url")))
+    return front.join(page, "url", "inner")
 
 
 def expand(fetched: DataFrame, links_col: str, keep_leaf: bool) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specrank.functions.cleaning import site_root
+from specrank.operators.checks import fail_on_any
 from specrank.operators.extract import latest_copies, parse_pages
 
 
@@ -42,6 +43,6 @@ def page_lookup(pages: DataFrame, on_error: str = "null", requests: DataFrame |
     )
     joined = wanted.join(current, "url", "left").withColumn("found", F.coalesce("_found", F.lit(False)))
     if on_error == "fail":
-        check = F.when(~F.col("found"), F.raise_error(F.concat(F.lit("page not stored: "), F.col("url"))))
-        joined = joined.withColumn("_check", check).where(F.col("_check").isNull())
+        absent = wanted.join(pages.select("url"), "url", "left_anti")
+        fail_on_any(absent, F.concat(F.lit("page not stored: "), F.col("url")))
     return joined.select("url", "found", "html")
