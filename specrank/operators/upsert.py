@@ -104,10 +104,13 @@ def upsert_records(cars: DataFrame, good_lines: DataFrame, runs: DataFrame) -> D
     return latest_per_url(ordered_sources(cars, good_lines, runs))
 
 
-def _run_versions(runs: DataFrame) -> DataFrame:
-    """Finished runs of each site numbered 1.. by start time (0 is the typed
-    table); stopped runs are skipped. A table with one row per run."""
-    done = runs.where(F.col("outcome") != "stopped")
+def _run_versions(runs: DataFrame, good_lines: DataFrame) -> DataFrame:
+    """Runs of each site that wrote records, numbered 1.. by start time (0 is
+    the typed table). Stopped runs are skipped, and so are runs without any
+    well-formed line (such as a run that only fetched pages). A table with
+    one row per run."""
+    wrote = good_lines.select("crawl_id").distinct()
+    done = runs.where(F.col("outcome") != "stopped").join(wrote, "crawl_id", "left_semi")
     w = Window.partitionBy("root").orderBy("started_at", "crawl_id")
     return done.select("crawl_id", "root", F.row_number().over(w).alias("version"))
 
@@ -115,12 +118,12 @@ def _run_versions(runs: DataFrame) -> DataFrame:
 def record_changes(cars: DataFrame, good_lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Per site, engines added, removed or changed between consecutive versions.
 
-    Version 0 is the typed table, later versions are the finished runs by
-    start time, each reduced to one record per URL (its last line). Each URL
+    Version 0 is the typed table, later versions are the finished runs that
+    wrote records, by start time, each reduced to one record per URL (its last line). Each URL
     of a version meets the same URL of the next version in one full outer
     join on (site, pair, url).
     """
-    versions = _run_versions(runs)
+    versions = _run_versions(runs, good_lines)
     v0 = distinct_records(cars).select(
         site_root(F.col("url")).alias("root"), F.lit(0).alias("version"), F.lit(None).cast("long").alias("crawl_id"), *RECORD_COLUMNS
     )

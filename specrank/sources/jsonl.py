@@ -28,7 +28,7 @@ def _key_followed_by(keys: list[str], value_start: str) -> str:
 
 # A string field holding something other than a string or null, and a
 # double field holding a string: JSON that the record schema rejects.
-WRONG_STRING_VALUE = _key_followed_by(_STRING_KEYS, '(?!"|null\\b)')
+WRONG_STRING_VALUE = _key_followed_by(_STRING_KEYS, '[^\\s"n]')
 WRONG_DOUBLE_VALUE = _key_followed_by(_DOUBLE_KEYS, '"')
 
 

@@ -24,7 +24,7 @@ def table_stream(
     return reader.parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -38,7 +38,7 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
     attempt of the same batch is replaced.
     """
     target = f"{folder.rstrip('/')}/batch_id={batch_id}"
-    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+    if exists(df.sparkSession, f"{target}/_SUCCESS"):
         return
     df.write.mode("overwrite").parquet(target)
 

@@ -18,7 +18,7 @@ from specrank.operators.filters import shortlist
 from specrank.operators.upsert import distinct_records
 from specrank.schema import RECORD_COLUMNS
 from specrank.sources.jsonl import parse_record_lines
-from specrank.streaming.common import run_available, write_batch_once
+from specrank.streaming.common import exists, run_available, write_batch_once
 
 ALERT_COLUMNS = ["line_id", "crawl_id", "line_no", *RECORD_COLUMNS]
 
@@ -81,9 +81,12 @@ def run_lines_upsert(
 def current_table(spark: SparkSession, cars: DataFrame, updates: str) -> DataFrame:
     """The merged car table: the latest streamed record per URL, else the
     URL's record in the typed base table."""
+    base = distinct_records(cars)
+    if not exists(spark, updates):
+        return base.select(*RECORD_COLUMNS, F.lit(None).cast("long").alias("source_crawl_id"))
     ups = spark.read.parquet(updates)
     latest = ups.groupBy("url").agg(F.max_by("rec", "key").alias("rec")).select("url", "rec.*")
-    base = distinct_records(cars).join(latest.select("url"), "url", "left_anti")
+    base = base.join(latest.select("url"), "url", "left_anti")
     return latest.select(*RECORD_COLUMNS, "source_crawl_id").unionByName(
         base.select(*RECORD_COLUMNS, F.lit(None).cast("long").alias("source_crawl_id"))
     )

@@ -17,7 +17,7 @@ from specrank.functions.cleaning import site_path, site_root
 from specrank.operators.extract import parse_pages
 from specrank.operators.links import catalog_walk, link_table
 from specrank.operators.records import assemble_records
-from specrank.streaming.common import run_available, write_batch_once
+from specrank.streaming.common import exists, run_available, write_batch_once
 
 _PARSED = ["links", "titles", "values", "rating_heading"]
 
@@ -46,6 +46,8 @@ def run_pages_stream(pages_stream: DataFrame, workdir: str) -> str:
 
 def current_parsed_pages(spark: SparkSession, updates: str) -> DataFrame:
     """Current parsed copy of every URL seen so far, from the batch updates."""
+    if not exists(spark, updates):
+        raise FileNotFoundError(f"the page stream has written no batch to {updates} yet")
     ups = spark.read.parquet(updates)
     latest = ups.groupBy("url").agg(F.max_by("page", "key").alias("page"))
     return latest.select("url", "page.*").withColumn("root", site_root(F.col("url"))).withColumn(
