@@ -9,6 +9,10 @@ import duckdb
 
 
 def _norm(v):
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        import datetime as _dt
+
+        v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     if v is None:
         return None
     if isinstance(v, float):
