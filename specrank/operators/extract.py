@@ -69,12 +69,29 @@ def _parse_batches(keep: list[str], questions: PageQuestions):
     return run
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Give the parse at least one task per core.
+
+    A large page store is read in many file splits and is left as it is.
+    A store held in a few unsplittable files would be parsed by a handful
+    of tasks, so it is spread round-robin over twice the default
+    parallelism first.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(2 * cores)
+    return pages
+
+
 def parse_pages(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parsed texts of every page, with the ``keep`` columns passed through."""
     keep = list(keep or ["page_id", "url", "fetched_at"])
     ship_package(pages.sparkSession)
     schema = T.StructType([pages.schema[k] for k in keep] + PARSED_FIELDS)
-    return pages.select(*keep, "html").mapInArrow(_parse_batches(keep, QUESTIONS), schema)
+    source = spread_for_parsing(pages.select(*keep, "html"))
+    return source.mapInArrow(_parse_batches(keep, QUESTIONS), schema)
 
 
 def latest_copies(df: DataFrame) -> DataFrame:

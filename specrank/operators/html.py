@@ -17,7 +17,8 @@ are. Script and style contents are not text.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -41,16 +42,24 @@ P_SCOPE_STOPS = frozenset("applet caption html table td th marquee object templa
 _WS = re.compile(r"[ \t\n\r\f]+")
 
 
-@dataclass(eq=False)
 class Element:
-    tag: str
-    attrs: dict[str, str]
-    parent: Element | None = None
-    children: list = field(default_factory=list)
+    """An element: tag, attributes, parent and children (elements or text)."""
+
+    __slots__ = ("tag", "attrs", "parent", "children", "_classes")
+
+    def __init__(self, tag: str, attrs: dict[str, str], parent: Element | None = None) -> None:
+        self.tag = tag
+        self.attrs = attrs
+        self.parent = parent
+        self.children: list = []
+        self._classes: frozenset[str] | None = None
 
     @property
-    def classes(self) -> set[str]:
-        return set(_WS.split(self.attrs.get("class", "").strip())) - {""}
+    def classes(self) -> frozenset[str]:
+        if self._classes is None:
+            raw = self.attrs.get("class")
+            self._classes = frozenset(raw.split()) if raw else frozenset()
+        return self._classes
 
     def element_children(self) -> list[Element]:
         return [c for c in self.children if isinstance(c, Element)]
@@ -72,6 +81,10 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def _append(self, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
+        return self.open(tag, {k: ("" if v is None else v) for k, v in attrs}, False)
+
+    def open(self, tag: str, attrs: dict[str, str], void: bool) -> Element:
+        """Add an element; it stays open unless it is void or ``void`` is set."""
         if tag in CLOSES_P:
             self._close_p()
         if tag == "li":
@@ -83,17 +96,17 @@ class _TreeBuilder(HTMLParser):
                 if t in ("ul", "ol"):
                     break
         parent = self.stack[-1]
-        el = Element(tag, {k: ("" if v is None else v) for k, v in attrs}, parent)
+        el = Element(tag, attrs, parent)
         parent.children.append(el)
+        if not void and tag not in VOID_TAGS:
+            self.stack.append(el)
         return el
 
     def handle_starttag(self, tag, attrs):
-        el = self._append(tag, attrs)
-        if tag not in VOID_TAGS:
-            self.stack.append(el)
+        self._append(tag, attrs)
 
     def handle_startendtag(self, tag, attrs):
-        self._append(tag, attrs)
+        self.open(tag, {k: ("" if v is None else v) for k, v in attrs}, True)
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -108,8 +121,8 @@ class _TreeBuilder(HTMLParser):
         top.children.append(data)
 
 
-def parse(html: str | None) -> Element:
-    """Element tree of a page; truncated or malformed markup is tolerated."""
+def parse_with_stdlib(html: str | None) -> Element:
+    """Element tree built with the standard library's ``html.parser``."""
     builder = _TreeBuilder()
     if html:
         builder.feed(html)
@@ -117,6 +130,76 @@ def parse(html: str | None) -> Element:
     return builder.root
 
 
+# One markup token: a comment (closed or running to the end), a declaration
+# or processing instruction, an end tag, or a start tag whose quoted
+# attribute values may contain '>'. A '<' that starts none of these is text.
+_MARKUP = re.compile(
+    r"<(?:!--(?:.*?)--(?:!)?>|!--.*\Z|[!?][^>]*>"
+    r"|/([a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>"
+    r"|([a-zA-Z][^\t\n\r\f />\x00]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>)",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s/>="']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+_RAW_END = {t: re.compile(rf"</{t}(?=[\t\n\r\f />])", re.I) for t in RAW_TEXT_TAGS}
+
+
+def _attrs(raw: str) -> dict[str, str]:
+    if not raw or not raw.strip():
+        return {}
+    out: dict[str, str] = {}
+    for name, value in _ATTR.findall(raw):
+        name = name.lower()
+        if name in out:
+            continue
+        if value[:1] in ("'", '"'):
+            value = value[1:-1]
+        out[name] = unescape(value) if "&" in value else value
+    return out
+
+
+def parse(html: str | None) -> Element:
+    """Element tree of a page; truncated or malformed markup is tolerated.
+
+    A single regular-expression pass over the markup, building the same
+    tree as ``parse_with_stdlib`` (same void elements, implied ends of
+    ``<p>`` and ``<li>``, stray end tags ignored, script and style contents
+    skipped) at a fraction of the cost.
+    """
+    builder = _TreeBuilder()
+    if not html:
+        return builder.root
+    pos = 0
+    n = len(html)
+    search = _MARKUP.search
+    while pos < n:
+        m = search(html, pos)
+        if m is None:
+            builder.handle_data(_text(html[pos:]))
+            break
+        if m.start() > pos:
+            builder.handle_data(_text(html[pos : m.start()]))
+        pos = m.end()
+        end_tag, start_tag, raw_attrs = m.group(1), m.group(2), m.group(3)
+        if end_tag is not None:
+            builder.handle_endtag(end_tag.lower())
+        elif start_tag is not None:
+            tag = start_tag.lower()
+            closed = raw_attrs.rstrip().endswith("/")
+            builder.open(tag, _attrs(raw_attrs), closed)
+            if closed:
+                continue
+            if tag in RAW_TEXT_TAGS:
+                close = _RAW_END[tag].search(html, pos)
+                if close is None:
+                    break
+                pos = close.start()
+    return builder.root
+
+
+def _text(raw: str) -> str:
+    return unescape(raw) if "&" in raw else raw
+
+
 def iter_elements(root: Element):
     """Elements in document order."""
     stack = [iter(root.children)]
@@ -209,12 +292,6 @@ class LabelSpec:
     shape: str
 
 
-def _label_matches(own: str, spec: LabelSpec) -> bool:
-    if spec.match == "exact":
-        return own == spec.label
-    return spec.label.lower() in own.lower()
-
-
 def _shape_values(label_div: Element, shape: str) -> list[Element]:
     sib = next_element_sibling(label_div)
     if sib is None:
@@ -269,13 +346,18 @@ def answer(html: str | None, q: PageQuestions) -> dict:
     values: list[dict] = []
     first: dict[str, str | None] = {k: None for k, _, _ in q.containing}
     containers = set(q.containers)
+    exact: dict[str, list[LabelSpec]] = {}
+    for spec in q.labels:
+        if spec.match == "exact":
+            exact.setdefault(spec.label, []).append(spec)
+    contains = [(spec.label.lower(), spec) for spec in q.labels if spec.match != "exact"]
     for el in iter_elements(root):
         tag = el.tag
         if tag == "a":
             box = _innermost_container(el, containers)
             if box is not None:
                 links.append({"container": box, "href": el.attrs.get("href", "")})
-        if el.attrs.get("class"):
+        if q.titled and "class" in el.attrs:
             cls = el.classes
             for t, c in q.titled:
                 if tag == t and c in cls:
@@ -283,10 +365,12 @@ def answer(html: str | None, q: PageQuestions) -> dict:
         if tag == "div" and q.labels:
             own = own_text(el)
             if own:
-                for spec in q.labels:
-                    if _label_matches(own, spec):
-                        for v in _shape_values(el, spec.shape):
-                            values.append({"key": spec.key, "text": text(v)})
+                hits = list(exact.get(own, ()))
+                low = own.lower()
+                hits += [spec for label, spec in contains if label in low]
+                for spec in sorted(hits, key=q.labels.index) if len(hits) > 1 else hits:
+                    for v in _shape_values(el, spec.shape):
+                        values.append({"key": spec.key, "text": text(v)})
         for key, t, phrase in q.containing:
             if first[key] is None and tag == t:
                 full = text(el)
@@ -298,9 +382,9 @@ def answer(html: str | None, q: PageQuestions) -> dict:
 def _innermost_container(el: Element, containers: set[str]) -> str | None:
     node = el.parent
     while node is not None:
-        if node.tag == "div" and node.attrs.get("class"):
-            hit = [c for c in node.attrs["class"].split() if c in containers]
-            if hit:
-                return hit[0]
+        if node.tag == "div" and "class" in node.attrs:
+            for c in node.attrs["class"].split():
+                if c in containers:
+                    return c
         node = node.parent
     return None

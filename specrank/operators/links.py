@@ -218,31 +218,37 @@ def page_edges(parsed: DataFrame) -> DataFrame:
 def page_depth(spark: SparkSession, parsed: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Shortest link depth of every stored page reachable from its seed.
 
-    Breadth-first expansion to a fixed point: each round joins the newly
-    reached pages with the edge table and keeps destinations that are
-    stored and not yet reached. Each round's result is checkpointed, so the
-    lineage stays one round deep whatever the depth of the catalogue.
+    Breadth-first expansion to a fixed point: each round joins the pages
+    reached in the previous round with the edge table and keeps stored
+    destinations not reached before. Each round's new pages are
+    checkpointed, so every round reads only checkpointed tables and the
+    lineage stays one round deep whatever the depth of the catalogue; the
+    result is the union of the rounds.
     """
     stored = parsed.select("url").distinct()
     edges = page_edges(parsed).join(stored.withColumnRenamed("url", "dst"), "dst", "left_semi")
     edges = edges.repartition("src").checkpoint()
     seeds = parsed.where(F.col("path") == presets.SEED_PATH).select("url").distinct()
-    reached = seeds.withColumn("depth", F.lit(0).cast("long")).checkpoint()
-    frontier = reached
+    rounds = [seeds.withColumn("depth", F.lit(0).cast("long")).checkpoint()]
     depth = 0
     while depth < max_rounds:
         depth += 1
+        seen = rounds[0].select("url")
+        for r in rounds[1:]:
+            seen = seen.unionByName(r.select("url"))
         step = (
-            frontier.select(F.col("url").alias("src"))
+            rounds[-1].select(F.col("url").alias("src"))
             .join(edges, "src")
             .select(F.col("dst").alias("url"))
             .distinct()
-            .join(reached.select("url"), "url", "left_anti")
+            .join(seen, "url", "left_anti")
             .withColumn("depth", F.lit(depth).cast("long"))
             .checkpoint()
         )
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint()
-        frontier = step
+        rounds.append(step)
+    reached = rounds[0]
+    for r in rounds[1:]:
+        reached = reached.unionByName(r)
     return reached

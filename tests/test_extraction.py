@@ -183,3 +183,22 @@ def test_latest_copy_wins_even_when_stored_late(spark):
     pages = spark.createDataFrame(rows, cat.PAGE_SCHEMA)
     got = R.rating_fields(X.latest_parsed_pages(pages), "null").collect()
     assert [(r["rating_count"], r["rating"]) for r in got] == [(6, 4.5)]
+
+
+def test_fast_parser_agrees_with_stdlib_parser(data_root):
+    import duckdb
+
+    from specrank.operators import html as H
+
+    def with_parser(fn, h):
+        original = H.parse
+        H.parse = fn
+        try:
+            return H.answer(h, Q)
+        finally:
+            H.parse = original
+
+    fast = H.parse
+    path = f"{data_root}/sf0.01/catalog_pages.parquet"
+    for (h,) in duckdb.sql(f"select html from read_parquet('{path}')").fetchall():
+        assert with_parser(fast, h) == with_parser(H.parse_with_stdlib, h)
