@@ -276,44 +276,43 @@ def _required_ranks(n: int) -> dict[str, int]:
 def approx_criterion_scores(
     df: DataFrame,
     criteria: tuple[Criterion, ...] = presets.CRITERIA,
-    grid: int = 1000,
     accuracy: int = 10000,
 ) -> DataFrame:
-    """Bucket scores from approximate percent ranks, in one aggregation pass.
-
-    One ``percentile_approx`` sketch per criterion (descending criteria on
-    the negated value) gives the values at ranks ``i / grid``. A test such
-    as ``p >= 0.75`` holds exactly when at least ``r`` rows come strictly
-    before the value, that is when the value exceeds the ``r``-th smallest
-    one; the sketch answers that with a rank error below
-    ``n / grid + n / accuracy``, so a percent rank is off by at most about
-    0.0011 and only rows that close to a bucket edge can change bucket.
-    The sketches are a bounded summary of ``grid`` numbers per criterion
-    whatever the size of the table; the scoring is a projection.
-    Criterion columns are expected to be non-null, as after the shortlist.
+    """Bucket scores from approximate percent ranks, without a sort or join.
+
+    A test such as ``p >= 0.75`` holds exactly when at least ``r`` rows come
+    strictly before the value, that is when the value exceeds the ``r``-th
+    smallest one. After counting the rows, one aggregation asks a
+    ``percentile_approx`` sketch per criterion (descending criteria on the
+    negated value) for the three needed ranks. The sketch's rank error is
+    at most ``n / accuracy``, so a percent rank is off by about 0.0001 and
+    only rows that close to a bucket edge can change bucket. The sketches
+    are bounded summaries whatever the size of the table, and the scoring
+    itself is a projection. Criterion columns are expected to be non-null,
+    as after the shortlist.
     """
-    probs = [i / grid for i in range(1, grid + 1)]
-    aggs = [F.count(F.lit(1)).alias("n")]
+    n = df.count()
+    ranks = _required_ranks(n)
+    tests_wanted = [name for name, _, _ in _TESTS]
+    probs = [min(1.0, max(ranks[name], 1) / n) if n else 0.0 for name in tests_wanted]
+    aggs = []
     for c in criteria:
         v = F.col(c.column).cast("double")
         aggs.append(F.percentile_approx(v if c.ascending else -v, probs, accuracy).alias(c.column))
-    row = df.agg(*aggs).collect()[0]
-    n = int(row["n"])
+    row = df.agg(*aggs).collect()[0] if n > 1 else None
     cols = {}
     for c in criteria:
-        qs = row[c.column] or []
         v = F.col(c.column).cast("double")
         tests = []
-        for name, _, _ in _TESTS:
-            r = _required_ranks(n)[name]
-            if n <= 1 or not qs:
+        for i, name in enumerate(tests_wanted):
+            if row is None or row[c.column] is None:
                 tests.append(F.lit(False))
                 continue
-            if r <= 0:
+            if ranks[name] <= 0:
                 tests.append(v.isNotNull())
                 continue
-            i = min(grid, max(1, -(-r * grid // n)))
-            q = float(qs[i - 1])
-            tests.append(F.coalesce(v > F.lit(q), F.lit(False)) if c.ascending else F.coalesce(v < F.lit(-q), F.lit(False)))
+            q = float(row[c.column][i])
+            test = v > F.lit(q) if c.ascending else v < F.lit(-q)
+            tests.append(F.coalesce(test, F.lit(False)))
         cols[c.score_column] = bucket_from_tests(*tests, BUCKETS[c.buckets])
     return df.withColumns(cols)
