@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from specrank.functions.cleaning import site_root
 from specrank.operators.checks import fail_on_any
-from specrank.operators.extract import latest_copies, parse_pages
+from specrank.operators.extract import latest_copies, latest_link_pages
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 def requested_urls(pages: DataFrame) -> DataFrame:
     """Every distinct URL linked from a link container of a current copy,
     as the page's site root + href (plain concatenation)."""
-    parsed = latest_copies(parse_pages(pages, ["page_id", "url", "fetched_at"]))
+    parsed = latest_link_pages(pages)
     return (
         parsed.select(site_root(F.col("url")).alias("root"), F.explode("links").alias("l"))
         .select(F.concat("root", F.col("l")["href"]).alias("url"))
