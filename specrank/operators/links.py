@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specrank import presets
-from specrank.functions.cleaning import fuel_path, rating_path
+from specrank.functions.cleaning import SPEC_SEGMENT, fuel_path, rating_path
 from specrank.operators.checks import fail_on_any
-from specrank.operators.extract import is_spec_page
 
 
 def _hrefs(container: str) -> Column:
@@ -201,11 +200,16 @@ def missing_linked_pages(links: DataFrame, stored_urls: DataFrame) -> DataFrame:
 
 def page_edges(parsed: DataFrame) -> DataFrame:
     """Directed edges between pages: container links, and spec page to its
-    fuel and rating pages. Columns src, dst (absolute URLs)."""
+    fuel and rating pages. Columns src, dst (absolute URLs).
+
+    Sibling edges start from every page under the spec segment; for listing
+    pages they point at pages that are not stored and are dropped with all
+    other edges to unstored URLs.
+    """
     link_edges = parsed.select(
         F.col("url").alias("src"), F.explode(F.col("links")).alias("l"), "root"
     ).select("src", F.concat("root", F.col("l")["href"]).alias("dst"))
-    spec = parsed.where(is_spec_page())
+    spec = parsed.where(F.col("path").startswith(f"/{SPEC_SEGMENT}/"))
     sibling_edges = spec.select(
         F.col("url").alias("src"),
         F.explode(

@@ -56,6 +56,8 @@ def current_parsed_pages(spark: SparkSession, updates: str) -> DataFrame:
 
 
 def current_records(parsed: DataFrame) -> DataFrame:
-    """One record per engine URL reached by the walk over current pages."""
+    """One record per engine URL reached by the walk over current pages
+    whose spec page has been stored."""
     walk = catalog_walk(link_table(parsed)).select("root", "path", F.lit(1).cast("long").alias("n"))
-    return assemble_records(walk, parsed, on_error="null")
+    stored = parsed.select(F.col("root"), F.col("path"))
+    return assemble_records(walk.join(stored, ["root", "path"], "left_semi"), parsed, on_error="null")

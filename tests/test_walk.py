@@ -137,3 +137,29 @@ def test_latest_pages_and_lookup(spark, pages):
     assert looked[f"{D}/b1/m2/ex/"] is True
     with pytest.raises(Exception):
         page_lookup(pages, on_error="fail").collect()
+
+
+def test_stream_pages_to_records_equals_batch(spark, pages):
+    import os
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from specrank.streaming import pages as SP
+    from specrank.streaming.common import table_stream
+
+    work = tempfile.mkdtemp(prefix="specrank-test-")
+    src = f"{work}/pages"
+    os.makedirs(src)
+    rows = sorted((r.asDict() for r in pages.collect()), key=lambda r: r["page_id"], reverse=True)
+    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("fetched_at", pa.timestamp("us")), ("crawl_id", pa.int64()), ("html", pa.string())])
+    for i in range(0, len(rows), 7):
+        pq.write_table(pa.Table.from_pylist(rows[i : i + 7], schema=schema), f"{src}/part-{i:05d}.parquet")
+    stream = table_stream(spark, src, "part-*", pages.schema, max_files_per_trigger=2)
+    updates = SP.run_pages_stream(stream, f"{work}/out")
+    got = SP.current_records(SP.current_parsed_pages(spark, updates))
+    parsed = X.latest_parsed_pages(pages)
+    walk = L.catalog_walk(L.materialize(L.link_table(parsed))).select("root", "path")
+    expected = R.assemble_records(walk, parsed, "null")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
