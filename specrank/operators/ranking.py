@@ -43,6 +43,50 @@ def _directions(criteria: tuple[Criterion, ...]) -> Column:
     return expr
 
 
+# Largest number of distinct values per group that one window task sums.
+MAX_WINDOW_GROUP = 2_000_000
+
+
+def exclusive_prefix_sums(
+    df: DataFrame, key_cols: list[str], order_col: str, count_col: str, max_group: int = MAX_WINDOW_GROUP
+) -> DataFrame:
+    """Add ``before``: the sum of ``count_col`` over earlier rows of the same key.
+
+    Rows are ordered by ``order_col`` (ascending, no nulls). Groups of up to
+    ``max_group`` rows are summed by a window per key. Larger groups are
+    range-partitioned on (key, order) and checkpointed; each partition's
+    per-key totals are turned into offsets (a table with one row per
+    partition and key), and rows add their offset to a running sum inside
+    their own partition, so no task ever holds more than one partition.
+    """
+    frame = (Window.unboundedPreceding, -1)
+    cached = df.persist()
+    largest = cached.groupBy(*key_cols).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_group:
+        w = Window.partitionBy(*key_cols).orderBy(order_col).rowsBetween(*frame)
+        return cached.withColumn("before", F.coalesce(F.sum(count_col).over(w), F.lit(0)).cast("long"))
+    tagged = (
+        cached.repartitionByRange(*key_cols, order_col)
+        .sortWithinPartitions(*key_cols, order_col)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    totals = tagged.groupBy("_pid", *key_cols).agg(F.sum(count_col).alias("_part_total"))
+    offsets = totals.select(
+        "_pid",
+        *key_cols,
+        F.coalesce(
+            F.sum("_part_total").over(Window.partitionBy(*key_cols).orderBy("_pid").rowsBetween(*frame)), F.lit(0)
+        ).alias("_offset"),
+    )
+    inner = Window.partitionBy("_pid", *key_cols).orderBy(order_col).rowsBetween(*frame)
+    local = tagged.withColumn("_local", F.coalesce(F.sum(count_col).over(inner), F.lit(0)))
+    joined = local.join(broadcast_if_small(offsets), ["_pid", *key_cols])
+    return joined.withColumn("before", (F.col("_offset") + F.col("_local")).cast("long")).drop(
+        "_pid", "_local", "_offset"
+    )
+
+
 def value_histogram(
     df: DataFrame, criteria: tuple[Criterion, ...] = presets.CRITERIA, group_cols: list[str] | None = None
 ) -> DataFrame:
@@ -50,27 +94,34 @@ def value_histogram(
 
     ``before`` follows Spark's default null order: nulls first when
     ascending and last when descending, with ties sharing the lower rank.
+    The running sums over values are exact at any number of distinct values
+    (see ``exclusive_prefix_sums``).
     """
     group_cols = list(group_cols or [])
-    stacked = _stack_criteria(df, criteria, group_cols)
-    hist = stacked.groupBy(*group_cols, "criterion", "value").agg(F.count(F.lit(1)).alias("cnt"))
     part = [*group_cols, "criterion"]
-    before_frame = (Window.unboundedPreceding, -1)
-    asc_w = Window.partitionBy(*part).orderBy(F.col("value").asc_nulls_first()).rowsBetween(*before_frame)
-    desc_w = Window.partitionBy(*part).orderBy(F.col("value").desc_nulls_last()).rowsBetween(*before_frame)
-    total_w = Window.partitionBy(*part)
-    return hist.select(
+    stacked = _stack_criteria(df, criteria, group_cols)
+    hist = stacked.groupBy(*part, "value").agg(F.count(F.lit(1)).cast("long").alias("cnt"))
+    sizes = hist.groupBy(*part).agg(
+        F.sum("cnt").alias("n"), F.sum(F.when(F.col("value").isNull(), F.col("cnt")).otherwise(0)).alias("n_null")
+    )
+    lt = exclusive_prefix_sums(hist.where(F.col("value").isNotNull()), part, "value", "cnt", MAX_WINDOW_GROUP)
+    nulls = hist.where(F.col("value").isNull()).withColumn("before", F.lit(0).cast("long"))
+    with_lt = lt.unionByName(nulls).join(sizes, part)
+    asc = _directions(criteria)
+    non_null = F.col("n") - F.col("n_null")
+    before = (
+        F.when(asc & F.col("value").isNull(), F.lit(0))
+        .when(asc, F.col("n_null") + F.col("before"))
+        .when(F.col("value").isNull(), non_null)
+        .otherwise(non_null - F.col("before") - F.col("cnt"))
+    )
+    return with_lt.select(
         *part,
         "value",
         "cnt",
-        _directions(criteria).alias("ascending"),
-        F.coalesce(
-            F.when(_directions(criteria), F.sum("cnt").over(asc_w)).otherwise(F.sum("cnt").over(desc_w)),
-            F.lit(0),
-        )
-        .cast("long")
-        .alias("before"),
-        F.sum("cnt").over(total_w).cast("long").alias("n"),
+        asc.alias("ascending"),
+        before.cast("long").alias("before"),
+        F.col("n").cast("long").alias("n"),
     )
 
 

@@ -235,3 +235,27 @@ def test_approx_scores_differ_only_near_edges(spark, sf01):
 def test_record_columns_kept_in_scores(spark, sf01):
     out = ranking.criterion_scores(filters.shortlist(_cars(spark, sf01)))
     assert out.columns[:22] == RECORD_COLUMNS
+
+
+def test_distributed_prefix_sums_equal_window(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = [(k, float(v), rnd.randint(1, 5)) for k in ("a", "b", "c") for v in rnd.sample(range(5000), 400)]
+    df = spark.createDataFrame(rows, "k string, v double, c long").repartition(5)
+    got = {(r["k"], r["v"]): r["before"] for r in ranking.exclusive_prefix_sums(df, ["k"], "v", "c", max_group=1).collect()}
+    exp = {}
+    for k in ("a", "b", "c"):
+        total = 0
+        for _, v, c in sorted(r for r in rows if r[0] == k):
+            exp[(k, v)] = total
+            total += c
+    assert got == exp
+
+
+def test_percent_ranks_through_distributed_path(spark, sf01, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_GROUP", 1)
+    sl = filters.shortlist(_cars(spark, sf01))
+    got = spark_rows(ranking.criterion_scores(sl))
+    exp = spark_rows(_window_scores(sl))
+    assert same_bag(got, exp), bag_diff(got, exp)
