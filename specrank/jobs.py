@@ -17,6 +17,7 @@ from specrank import presets
 from specrank.functions import cleaning as C
 from specrank.functions.formatting import format_score as format_score_col
 from specrank.functions.formatting import value_with_count as value_with_count_col
+from specrank.operators import coverage as CV
 from specrank.operators import extract as X
 from specrank.operators import filters, ranking
 from specrank.operators import links as L
@@ -114,6 +115,11 @@ def weighted_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scored(spark, tables_dir)
 
 
+def score_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shortlisted car's score split into its seven weighted terms."""
+    return ranking.score_breakdown(_scored(spark, tables_dir))
+
+
 def rank_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position of every shortlisted car in the score order."""
     return ranking.rank_all_rows(_scored(spark, tables_dir)).select("no", "url", "score")
@@ -448,6 +454,12 @@ def duplicate_engine_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.duplicate_engine_links(_links(spark, tables_dir))
 
 
+def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: stored pages, engines reached and engines with complete
+    detail pages."""
+    return CV.crawl_coverage(_links(spark, tables_dir), _pages(spark, tables_dir).select("url"))
+
+
 def missing_linked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages the walk or record assembly needs that the store lacks."""
     pages = _pages(spark, tables_dir)

@@ -244,26 +244,41 @@ def criterion_scores(
     return scored.drop(*[c for c in small.columns])
 
 
+def score_terms() -> dict[str, Column]:
+    """The seven weighted terms of the score, in the order they are added:
+    year, weight, acceleration and engine size, then fuel use times its
+    sample-size multiplier (weight 3), trunk, and rating times its
+    multiplier (weight 3.5). ``vmax_s`` does not count."""
+    return {
+        "year_from_term": F.col("year_from_s"),
+        "weight_term": F.col("weight_s"),
+        "acc_term": F.col("acc_s"),
+        "cc_term": F.col("cc_s"),
+        "fuel_term": (F.lit(3.0) * F.col("fuel_avg_s")) * F.col("fuel_reports_count_s"),
+        "trunk_term": F.lit(1.0) * F.col("trunk_s"),
+        "rating_term": (F.lit(3.5) * F.col("rating_s")) * F.col("rating_count_s"),
+    }
+
+
 def weighted_score(df: DataFrame) -> DataFrame:
     """Add ``score``, the weighted sum of the criterion scores.
 
-    The operand order is fixed so that equal scores are equal in double
-    precision: year, weight, acceleration and engine size, then fuel use
-    times its sample-size multiplier (weight 3), trunk, and rating times its
-    multiplier (weight 3.5). ``vmax_s`` does not count.
+    The operand order is fixed (see ``score_terms``) so that equal scores
+    are equal in double precision.
     """
-    score = (
-        F.col("year_from_s")
-        + F.col("weight_s")
-        + F.col("acc_s")
-        + F.col("cc_s")
-        + (F.lit(3.0) * F.col("fuel_avg_s")) * F.col("fuel_reports_count_s")
-        + F.lit(1.0) * F.col("trunk_s")
-        + (F.lit(3.5) * F.col("rating_s")) * F.col("rating_count_s")
-    )
+    terms = list(score_terms().values())
+    score = terms[0]
+    for t in terms[1:]:
+        score = score + t
     return df.withColumn("score", score)
 
 
+def score_breakdown(scored: DataFrame) -> DataFrame:
+    """Each scored car's score split into its seven weighted terms; adding
+    the terms left to right gives ``score`` exactly."""
+    return scored.select("url", "name", "score", *[c.alias(n) for n, c in score_terms().items()])
+
+
 def order_columns(columns: list[str] | None = None) -> list[Column]:
     """Score descending, url ascending, then the other record columns
     ascending with nulls first, so rows that compare equal are identical."""

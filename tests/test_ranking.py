@@ -259,3 +259,14 @@ def test_percent_ranks_through_distributed_path(spark, sf01, monkeypatch):
     got = spark_rows(ranking.criterion_scores(sl))
     exp = spark_rows(_window_scores(sl))
     assert same_bag(got, exp), bag_diff(got, exp)
+
+
+def test_score_breakdown_adds_up(spark, sf01):
+    rows = ranking.score_breakdown(_scored(spark, sf01)).collect()
+    assert rows
+    for r in rows:
+        total = r["year_from_term"]
+        for t in ("weight_term", "acc_term", "cc_term", "fuel_term", "trunk_term", "rating_term"):
+            total += r[t]
+        assert total == r["score"]
+        assert 1.8 - 1e-9 <= r["fuel_term"] <= 4.95 + 1e-9 and 2.1 - 1e-9 <= r["rating_term"] <= 5.775 + 1e-9

@@ -163,3 +163,22 @@ def test_stream_pages_to_records_equals_batch(spark, pages):
     walk = L.catalog_walk(L.materialize(L.link_table(parsed))).select("root", "path")
     expected = R.assemble_records(walk, parsed, "null")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
+
+
+def test_crawl_coverage(links, pages):
+    from specrank.operators.coverage import crawl_coverage
+
+    rows = crawl_coverage(links, pages.select("url")).collect()
+    assert len(rows) == 1
+    r = rows[0].asDict()
+    assert r == {
+        "root": cat.ROOT,
+        "stored_urls": len(PAGES),
+        "engine_links": 5,
+        "engines": 4,
+        "with_spec": 4,
+        "with_fuel": 3,
+        "with_rating": 4,
+        "complete": 3,
+        "missing_listings": 2,
+    }
