@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from specrank.operators.filters import shortlist
 from specrank.operators.upsert import distinct_records
 from specrank.schema import RECORD_COLUMNS
+from specrank.session import broadcast_if_small
 from specrank.sources.jsonl import parse_record_lines
 from specrank.streaming.common import exists, run_available, write_batch_once
 
@@ -48,7 +49,7 @@ def current_record_updates(lines_stream: DataFrame, runs: DataFrame) -> DataFram
     into the stream to give each line its run's start time.
     """
     parsed = parse_record_lines(lines_stream).where(~F.col("corrupt"))
-    started = F.broadcast(runs.select("crawl_id", "started_at"))
+    started = broadcast_if_small(runs.select("crawl_id", "started_at"))
     keyed = parsed.join(started, "crawl_id", "left")
     record = F.struct(*[F.col(c) for c in RECORD_COLUMNS if c != "url"], F.col("crawl_id").alias("source_crawl_id"))
     return keyed.groupBy("url").agg(
