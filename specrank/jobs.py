@@ -26,7 +26,7 @@ from specrank.operators import upsert as U
 from specrank.plans import pipeline as P
 from specrank.plans import report as report_plans
 from specrank.schema import RECORD_COLUMNS
-from specrank.session import run_folder
+from specrank.session import checkpointed, run_folder
 from specrank.sources import jsonl as J
 from specrank.sources import tables
 from specrank.sources.pages import latest_pages as _latest_pages
@@ -363,7 +363,7 @@ def extract_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the lenient spec, fuel and rating field tables (bad values null)
     and the quarantine table under the run folder; returns the quarantine.
     """
-    parsed = _parsed(spark, tables_dir, _SPEC + _FUEL + _RATING).checkpoint()
+    parsed = checkpointed(_parsed(spark, tables_dir, _SPEC + _FUEL + _RATING))
     out = run_folder(spark, "extract_with_quarantine")
     R.spec_fields(parsed, "null").write.parquet(f"{out}/spec_fields")
     R.fuel_fields(parsed, "null").write.parquet(f"{out}/fuel_fields")
@@ -419,14 +419,14 @@ def sibling_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One 22-field record per engine link occurrence (lenient)."""
-    parsed = _parsed(spark, tables_dir, _SPEC + _FUEL + _RATING).checkpoint()
+    parsed = checkpointed(_parsed(spark, tables_dir, _SPEC + _FUEL + _RATING))
     walk = L.catalog_walk(L.materialize(L.link_table(parsed)))
     return R.assemble_records(walk, parsed, on_error="null")
 
 
 def page_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shortest link depth of every page reachable from its site's seed."""
-    return L.page_depth(spark, _parsed(spark, tables_dir).checkpoint())
+    return L.page_depth(spark, checkpointed(_parsed(spark, tables_dir)))
 
 
 def unreachable_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from specrank import presets
 from specrank.functions.cleaning import SPEC_SEGMENT, fuel_path, rating_path
 from specrank.operators.checks import fail_on_any
+from specrank.session import checkpointed
 
 
 def _hrefs(container: str) -> Column:
@@ -45,7 +46,7 @@ def materialize(links: DataFrame) -> DataFrame:
     checkpointed table is parsed once and never shuffled again, so each
     step only moves its frontier.
     """
-    return links.repartition("url").checkpoint()
+    return checkpointed(links.repartition("url"))
 
 
 def links_brands(links: DataFrame) -> DataFrame:
@@ -231,23 +232,22 @@ def page_depth(spark: SparkSession, parsed: DataFrame, max_rounds: int = 1000) -
     """
     stored = parsed.select("url").distinct()
     edges = page_edges(parsed).join(stored.withColumnRenamed("url", "dst"), "dst", "left_semi")
-    edges = edges.repartition("src").checkpoint()
+    edges = checkpointed(edges.repartition("src"))
     seeds = parsed.where(F.col("path") == presets.SEED_PATH).select("url").distinct()
-    rounds = [seeds.withColumn("depth", F.lit(0).cast("long")).checkpoint()]
+    rounds = [checkpointed(seeds.withColumn("depth", F.lit(0).cast("long")))]
     depth = 0
     while depth < max_rounds:
         depth += 1
         seen = rounds[0].select("url")
         for r in rounds[1:]:
             seen = seen.unionByName(r.select("url"))
-        step = (
+        step = checkpointed(
             rounds[-1].select(F.col("url").alias("src"))
             .join(edges, "src")
             .select(F.col("dst").alias("url"))
             .distinct()
             .join(seen, "url", "left_anti")
             .withColumn("depth", F.lit(depth).cast("long"))
-            .checkpoint()
         )
         if step.isEmpty():
             break

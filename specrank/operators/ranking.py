@@ -22,7 +22,7 @@ from specrank import presets
 from specrank.functions.buckets import bucket_by_name, bucket_from_tests
 from specrank.presets import BUCKETS, Criterion
 from specrank.schema import RECORD_COLUMNS
-from specrank.session import broadcast_if_small
+from specrank.session import broadcast_if_small, checkpointed
 
 _TESTS = (("ge75", 0.75, True), ("gt50", 0.5, False), ("gt25", 0.25, False))
 
@@ -65,11 +65,10 @@ def exclusive_prefix_sums(
     if largest <= max_group:
         w = Window.partitionBy(*key_cols).orderBy(order_col).rowsBetween(*frame)
         return cached.withColumn("before", F.coalesce(F.sum(count_col).over(w), F.lit(0)).cast("long"))
-    tagged = (
+    tagged = checkpointed(
         cached.repartitionByRange(*key_cols, order_col)
         .sortWithinPartitions(*key_cols, order_col)
         .withColumn("_pid", F.spark_partition_id())
-        .checkpoint()
     )
     totals = tagged.groupBy("_pid", *key_cols).agg(F.sum(count_col).alias("_part_total"))
     offsets = totals.select(
@@ -310,11 +309,10 @@ def rank_all_rows(df: DataFrame) -> DataFrame:
     positions are fixed, and each partition's offset is the number of rows
     in the partitions before it (a table with one row per partition).
     """
-    tagged = (
+    tagged = checkpointed(
         df.orderBy(*order_columns())
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(

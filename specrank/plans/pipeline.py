@@ -20,6 +20,7 @@ from specrank.operators import links as L
 from specrank.operators import records as R
 from specrank.plans.report import ranked_shortlist
 from specrank.schema import RECORD_SCHEMA
+from specrank.session import checkpointed
 from specrank.sources import jsonl as J
 
 
@@ -33,7 +34,7 @@ class PipelineOutput:
 
 def parsed_current_pages(pages: DataFrame) -> DataFrame:
     """Parsed latest copies, checkpointed in the shared checkpoint folder."""
-    return X.latest_parsed_pages(pages).checkpoint()
+    return checkpointed(X.latest_parsed_pages(pages))
 
 
 def crawl_records(parsed: DataFrame, on_error: str = "null") -> DataFrame:

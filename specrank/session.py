@@ -84,3 +84,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the session's shared checkpoint folder.
+
+    The folder comes from ``spark.checkpoint.dir`` (see ``checkpoint_dir``),
+    so lineage is cut with a reliable checkpoint that survives the loss of
+    an executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
