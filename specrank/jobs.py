@@ -217,7 +217,7 @@ def page_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every anchor inside a link container of every current page."""
-    return X.extract_links(_parsed(spark, tables_dir))
+    return X.extract_links(X.latest_link_pages(_pages(spark, tables_dir)))
 
 
 def extract_labelled_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +426,7 @@ def assemble_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shortest link depth of every page reachable from its site's seed."""
-    return L.page_depth(spark, checkpointed(_parsed(spark, tables_dir)))
+    return L.page_depth(spark, checkpointed(X.latest_link_pages(_pages(spark, tables_dir))))
 
 
 def unreachable_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
