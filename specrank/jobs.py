@@ -583,5 +583,4 @@ def stream_pages_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = _pages(spark, tables_dir).schema
     stream = table_stream(spark, tables_dir, "catalog_pages.parquet", schema)
     updates = SP.run_pages_stream(stream, out)
-    parsed = SP.current_parsed_pages(spark, updates)
-    return SP.current_records(parsed)
+    return SP.current_records(SP.current_state(spark, updates))

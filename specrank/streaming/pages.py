@@ -1,63 +1,133 @@
 """Streaming extraction: pages arrive, the current record per engine follows.
 
 Each arriving page is parsed inside the stream (the same ``mapInArrow``
-pass as the batch jobs). The state store keeps, per URL, the parsed copy
-with the greatest (fetched_at, page_id), so a late-arriving older copy
-never replaces a newer one. Every micro-batch writes the URLs whose
-current copy changed; records are assembled from the current copies of
-the spec, fuel and rating pages of the engines the walk reaches.
+pass as the batch jobs) and keyed by the spec URL it belongs to: a spec or
+listing page by its own URL, a fuel or rating page by the spec URL of its
+path. The state store keeps, per key, the newest copy (greatest
+``fetched_at``, then ``page_id``) of each of the three page kinds, so a
+late-arriving older copy never replaces a newer one. Every micro-batch
+types the records of the keys it changed with the batch cleaning code and
+writes them once per batch; the current table is the latest written
+record per key, restricted to the engines the walk over current listing
+pages reaches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specrank.functions.cleaning import site_path, site_root
+from specrank.functions.cleaning import (
+    FUEL_SEGMENT,
+    RATING_SEGMENT,
+    SPEC_SEGMENT,
+    site_path,
+    site_root,
+)
 from specrank.operators.extract import parse_pages
 from specrank.operators.links import catalog_walk, link_table
-from specrank.operators.records import assemble_records
+from specrank.operators.records import fuel_fields, rating_fields, spec_fields
+from specrank.schema import FUEL_COLUMNS, RATING_COLUMNS, RECORD_COLUMNS, SPEC_COLUMNS
 from specrank.streaming.common import exists, run_available, write_batch_once
 
 _PARSED = ["links", "titles", "values", "rating_heading"]
+_KINDS = {"page": SPEC_SEGMENT, "fuel": FUEL_SEGMENT, "rating": RATING_SEGMENT}
 
 
-def current_page_updates(pages_stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: per URL the parsed copy fetched last."""
+def _spec_key(url: Column) -> Column:
+    """The spec URL a page belongs to (its own URL for spec-segment pages)."""
+    root, path = site_root(url), site_path(url)
+    fuel_owner = F.concat(root, F.replace(path, F.lit(FUEL_SEGMENT), F.lit(SPEC_SEGMENT)))
+    rating_owner = F.concat(root, F.replace(path, F.lit(RATING_SEGMENT), F.lit(SPEC_SEGMENT)))
+    return (
+        F.when(path.startswith(f"/{FUEL_SEGMENT}/"), fuel_owner)
+        .when(path.startswith(f"/{RATING_SEGMENT}/"), rating_owner)
+        .otherwise(url)
+    )
+
+
+def current_page_state(pages_stream: DataFrame) -> DataFrame:
+    """Streaming aggregation: per spec key, the newest copy of its spec (or
+    listing) page, fuel page and rating page."""
     parsed = parse_pages(pages_stream, ["page_id", "url", "fetched_at"])
-    key = F.struct("fetched_at", "page_id")
-    body = F.struct("page_id", "fetched_at", *_PARSED)
-    return parsed.groupBy("url").agg(F.max_by(body, key).alias("page"), F.max(key).alias("key"))
+    path = site_path(F.col("url"))
+    order = F.struct("fetched_at", "page_id")
+    body = F.struct("fetched_at", "page_id", "url", *_PARSED)
+    aggs = []
+    for name, segment in _KINDS.items():
+        mine = path.startswith(f"/{segment}/")
+        aggs.append(F.max_by(F.when(mine, body), F.when(mine, order)).alias(name))
+    return parsed.withColumn("key", _spec_key(F.col("url"))).groupBy("key").agg(*aggs)
+
+
+def _pages_of(state: DataFrame, kind: str) -> DataFrame:
+    page = state.where(F.col(kind).isNotNull()).select(f"{kind}.*")
+    return page.withColumn("root", site_root(F.col("url"))).withColumn("path", site_path(F.col("url")))
+
+
+def typed_state(state: DataFrame) -> DataFrame:
+    """Records and container links of the keys in ``state``.
+
+    Columns: ``key``, ``has_spec``, ``links`` and the 22 record fields,
+    typed leniently exactly as the batch extraction types them.
+    """
+    spec = spec_fields(_pages_of(state, "page"), "null").withColumn("has_spec", F.lit(True))
+    fuel = fuel_fields(_pages_of(state, "fuel"), "null").select(*FUEL_COLUMNS, F.col("url").alias("key"))
+    rating = rating_fields(_pages_of(state, "rating"), "null").select(*RATING_COLUMNS, F.col("url").alias("key"))
+    keys = state.select("key", F.col("page.links").alias("links"))
+    rows = (
+        keys.join(spec.withColumnRenamed("url", "key"), "key", "left")
+        .join(fuel, "key", "left")
+        .join(rating, "key", "left")
+    )
+    return rows.select(
+        "key",
+        F.coalesce("has_spec", F.lit(False)).alias("has_spec"),
+        "links",
+        F.col("key").alias("url"),
+        *[c for c in SPEC_COLUMNS if c != "url"],
+        *FUEL_COLUMNS,
+        *RATING_COLUMNS,
+    )
 
 
 def run_pages_stream(pages_stream: DataFrame, workdir: str) -> str:
-    """Run the stream over everything available; returns the updates folder."""
-    updates = f"{workdir}/page_updates"
+    """Run the stream over everything available; returns the updates folder.
+
+    Each micro-batch writes, for every key it changed, the current typed
+    record and links: the record updates the stream emits.
+    """
+    updates = f"{workdir}/record_updates"
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, updates, batch_id)
+        write_batch_once(typed_state(batch), updates, batch_id)
 
     run_available(
-        current_page_updates(pages_stream).writeStream.outputMode("update").foreachBatch(save),
+        current_page_state(pages_stream).writeStream.outputMode("update").foreachBatch(save),
         f"{workdir}/checkpoint-pages",
     )
     return updates
 
 
-def current_parsed_pages(spark: SparkSession, updates: str) -> DataFrame:
-    """Current parsed copy of every URL seen so far, from the batch updates."""
+def current_state(spark: SparkSession, updates: str) -> DataFrame:
+    """The latest written row of every key."""
     if not exists(spark, updates):
         raise FileNotFoundError(f"the page stream has written no batch to {updates} yet")
     ups = spark.read.parquet(updates)
-    latest = ups.groupBy("url").agg(F.max_by("page", "key").alias("page"))
-    return latest.select("url", "page.*").withColumn("root", site_root(F.col("url"))).withColumn(
-        "path", site_path(F.col("url"))
-    )
+    cols = [c for c in ups.columns if c not in ("key", "batch_id")]
+    latest = ups.groupBy("key").agg(F.max_by(F.struct(*cols), "batch_id").alias("s"))
+    return latest.select("key", "s.*")
 
 
-def current_records(parsed: DataFrame) -> DataFrame:
-    """One record per engine URL reached by the walk over current pages
-    whose spec page has been stored."""
-    walk = catalog_walk(link_table(parsed)).select("root", "path", F.lit(1).cast("long").alias("n"))
-    stored = parsed.select(F.col("root"), F.col("path"))
-    return assemble_records(walk.join(stored, ["root", "path"], "left_semi"), parsed, on_error="null")
+def current_records(state: DataFrame) -> DataFrame:
+    """One record per engine URL reached by the walk over the current
+    listing pages, for engines whose spec page has been stored."""
+    links = link_table(
+        state.where(F.col("links").isNotNull())
+        .select("url", "links")
+        .withColumn("root", site_root(F.col("url")))
+        .withColumn("path", site_path(F.col("url")))
+    )
+    engines = catalog_walk(links).select(F.concat("root", "path").alias("url"))
+    records = state.where(F.col("has_spec")).join(engines.distinct(), "url", "left_semi")
+    return records.select(*RECORD_COLUMNS)

@@ -158,11 +158,15 @@ def test_stream_pages_to_records_equals_batch(spark, pages):
         pq.write_table(pa.Table.from_pylist(rows[i : i + 7], schema=schema), f"{src}/part-{i:05d}.parquet")
     stream = table_stream(spark, src, "part-*", pages.schema, max_files_per_trigger=2)
     updates = SP.run_pages_stream(stream, f"{work}/out")
-    got = SP.current_records(SP.current_parsed_pages(spark, updates))
+    got = SP.current_records(SP.current_state(spark, updates))
     parsed = X.latest_parsed_pages(pages)
     walk = L.catalog_walk(L.materialize(L.link_table(parsed))).select("root", "path")
-    expected = R.assemble_records(walk, parsed, "null")
+    expected = R.assemble_records(walk, parsed, "null").dropDuplicates(["url"])
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
+    # Every micro-batch wrote the records it changed: an engine whose pages
+    # arrived in several batches has several written versions.
+    written = spark.read.parquet(updates)
+    assert written.select("batch_id").distinct().count() > 1
 
 
 def test_crawl_coverage(links, pages):
