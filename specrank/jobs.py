@@ -536,6 +536,12 @@ def record_changes_between_runs(spark: SparkSession, tables_dir: str) -> DataFra
     return U.record_changes(_cars(spark, tables_dir), _good_lines(spark, tables_dir), tables.crawl_runs(spark, tables_dir))
 
 
+def engine_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per engine URL, rating and report counts in every source, with the
+    versions where a count went backwards flagged."""
+    return U.engine_history(_cars(spark, tables_dir), _good_lines(spark, tables_dir), tables.crawl_runs(spark, tables_dir))
+
+
 def resume_stopped_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engine URLs each stopped run still has to write."""
     walk = L.catalog_walk(_links(spark, tables_dir))

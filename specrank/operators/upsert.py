@@ -173,3 +173,47 @@ def resume_targets(runs: DataFrame, good_lines: DataFrame, engine_paths: DataFra
     wanted = engines.join(stopped, "root").select("crawl_id", "url")
     written = good_lines.select("crawl_id", "url").distinct()
     return wanted.join(written, ["crawl_id", "url"], "left_anti")
+
+
+def engine_history(cars: DataFrame, good_lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per engine URL, its rating and fuel-report counts in every source.
+
+    Sources in order: the typed table (one copy per URL), then each run by
+    start time with the run's last line for the URL. ``went_backwards`` is
+    true where a count is lower than in the previous source that had one,
+    a sign of an older page copy stored late. The window is partitioned by
+    URL, so each task holds one engine's few versions.
+    """
+    base = distinct_records(cars).select(
+        "url",
+        F.lit(None).cast("long").alias("crawl_id"),
+        F.lit(None).cast("timestamp").alias("started_at"),
+        "rating_count",
+        "rating",
+        "fuel_reports_count",
+    )
+    w = Window.partitionBy("crawl_id", "url").orderBy(F.col("line_no").desc(), F.col("line_id").desc())
+    last = good_lines.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    started = broadcast_if_small(runs.select("crawl_id", "started_at"))
+    later = last.join(started, "crawl_id", "left").select(
+        "url", "crawl_id", "started_at", "rating_count", "rating", "fuel_reports_count"
+    )
+    hist = base.unionByName(later)
+    order = Window.partitionBy("url").orderBy(
+        F.col("crawl_id").isNotNull(), F.col("started_at").asc_nulls_first(), F.col("crawl_id").asc_nulls_first()
+    )
+    prev_rating = F.last("rating_count", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    prev_fuel = F.last("fuel_reports_count", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    backwards = F.coalesce(F.col("rating_count") < prev_rating, F.lit(False)) | F.coalesce(
+        F.col("fuel_reports_count") < prev_fuel, F.lit(False)
+    )
+    return hist.select(
+        "url",
+        "crawl_id",
+        "started_at",
+        F.row_number().over(order).cast("long").alias("version"),
+        "rating_count",
+        "rating",
+        "fuel_reports_count",
+        backwards.alias("went_backwards"),
+    )

@@ -213,3 +213,20 @@ def test_stream_alerts_equal_batch_filter(spark, sf01):
     stream = table_stream(spark, src, "part-*", lines.schema, max_files_per_trigger=1)
     again = SL.run_shortlist_alerts(stream, f"{work}/alerts", f"{work}/ck")
     assert again.count() == exp.count()
+
+
+def test_engine_history(spark):
+    cars, lines, runs = _sources(spark)
+    u = "https://kat.example/dane-techniczne/"
+    cars = cars.withColumn("rating_count", F.lit(10).cast("long"))
+    # Made-up lines: run 2 lowers a's rating count, run 3 raises it again.
+    extra = spark.createDataFrame(
+        [(7, 2, 5, _json(u + "a", rating_count=8)), (8, 3, 3, _json(u + "a", rating_count=12))],
+        lines.schema,
+    )
+    good = J.well_formed(J.parse_record_lines(lines.unionByName(extra)))
+    got = [
+        (r["crawl_id"], r["version"], r["rating_count"], r["went_backwards"])
+        for r in U.engine_history(cars, good, runs).where(F.col("url") == u + "a").orderBy("version").collect()
+    ]
+    assert got == [(None, 1, 10, False), (2, 2, 8, True), (3, 3, 12, False)]
