@@ -196,6 +196,12 @@ def _parsed(spark: SparkSession, tables_dir: str, segments: tuple[str, ...] | No
     return X.latest_parsed_pages(_pages(spark, tables_dir), segments)
 
 
+def _spec_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed spec-segment pages, markup parsed only where a spec title or
+    spec value can occur."""
+    return X.latest_parsed_pages(_pages(spark, tables_dir), _SPEC, X.SPEC_MARKERS)
+
+
 def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link table of every stored page (markup parsed only where it can
     hold container links)."""
@@ -222,7 +228,7 @@ def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_labelled_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw first value text per spec page and spec label."""
-    return X.extract_labelled_value(_parsed(spark, tables_dir, _SPEC))
+    return X.extract_labelled_value(_spec_parsed(spark, tables_dir))
 
 
 def extract_nth_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,7 +248,7 @@ def extract_text_containing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spec_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 16 typed specification fields of each current spec page."""
-    return R.spec_fields(_parsed(spark, tables_dir, _SPEC), on_error="null")
+    return R.spec_fields(_spec_parsed(spark, tables_dir), on_error="null")
 
 
 def fuel_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,7 +262,7 @@ def rating_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_labelled_value(_parsed(spark, tables_dir, _SPEC))
+    return X.extract_labelled_value(_spec_parsed(spark, tables_dir))
 
 
 def parse_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,14 +352,14 @@ def token_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last production year of each spec page."""
-    parsed = _parsed(spark, tables_dir, _SPEC).where(X.is_spec_page() & X.nth_value("years").isNotNull())
+    parsed = _spec_parsed(spark, tables_dir).where(X.is_spec_page() & X.nth_value("years").isNotNull())
     years = C.year_range(X.nth_value("years"), on_error="null")
     return parsed.select("url", X.nth_value("years").alias("text"), years["year_from"].alias("year_from"), years["year_to"].alias("year_to"))
 
 
 def clean_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Car name of each spec page, from its title."""
-    parsed = _parsed(spark, tables_dir, _SPEC).where(X.is_spec_page())
+    parsed = _spec_parsed(spark, tables_dir).where(X.is_spec_page())
     return parsed.select("url", C.clean_title(X.title_text()).alias("name"))
 
 

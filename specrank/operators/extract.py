@@ -113,17 +113,39 @@ def under_segments(segments: tuple[str, ...]) -> Column:
     return test
 
 
-def latest_parsed_pages(pages: DataFrame, segments: tuple[str, ...] | None = None) -> DataFrame:
+# Class names at least one of which a spec page's markup must mention: its
+# title or its value spans.
+SPEC_MARKERS: tuple[str, ...] = (presets.TITLE[1], "dt-param-value")
+
+
+def _empty_parse() -> list[Column]:
+    return [F.array().cast(f.dataType).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.lit(None).cast(f.dataType).alias(f.name) for f in PARSED_FIELDS]
+
+
+def latest_parsed_pages(
+    pages: DataFrame, segments: tuple[str, ...] | None = None, markers: tuple[str, ...] | None = None
+) -> DataFrame:
     """Parsed latest copy of every stored URL, with its site root and path.
 
     With ``segments``, only pages under those top-level path segments are
     parsed (for instance ``("spalanie",)`` for fuel pages); the URL filter
-    runs in the scan, before any markup reaches Python.
+    runs in the scan, before any markup reaches Python. With ``markers``,
+    pages whose markup mentions none of them keep their row but are not
+    parsed (their answers are empty), for jobs that read only what those
+    markers introduce, such as ``SPEC_MARKERS`` for spec fields.
     """
     if segments:
         pages = pages.where(under_segments(segments))
-    parsed = latest_copies(parse_pages(pages, ["page_id", "url", "fetched_at"]))
-    return parsed.withColumn("root", site_root(F.col("url"))).withColumn("path", site_path(F.col("url")))
+    base = ["page_id", "url", "fetched_at"]
+    if markers:
+        hit = F.lit(False)
+        for m in markers:
+            hit = hit | F.col("html").contains(m)
+        parsed = parse_pages(pages.where(hit), base).unionByName(pages.where(~hit).select(*base, *_empty_parse()))
+    else:
+        parsed = parse_pages(pages, base)
+    latest = latest_copies(parsed)
+    return latest.withColumn("root", site_root(F.col("url"))).withColumn("path", site_path(F.col("url")))
 
 
 def latest_link_pages(pages: DataFrame) -> DataFrame:
