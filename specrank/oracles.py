@@ -20,6 +20,7 @@ PIECES: dict[str, str] = {
     "shortlisted": _OPS,
     "scored": _OPS,
     "numbered": _OPS,
+    "scanned_lines": _SOURCES,
 }
 
 # Query -> (package of its final SELECT, shared pieces it needs).
@@ -41,6 +42,9 @@ ORACLE_FILES: dict[str, tuple[str, tuple[str, ...]]] = {
     "shortlist_rejections": (_OPS, ()),
     "parquet_scan": (_SOURCES, ()),
     "latest_pages": (_SOURCES, ()),
+    "jsonl_scan": (_SOURCES, ("scanned_lines",)),
+    "crawl_run_health": (_OPS, ("scanned_lines",)),
+    "upsert_crawl_records": (_OPS, ("scanned_lines",)),
 }
 
 # Queries whose final SELECT is another query's file.
