@@ -144,7 +144,7 @@ _RAW_END = {t: re.compile(rf"</{t}(?=[\t\n\r\f />])", re.I) for t in RAW_TEXT_TA
 
 
 def _attrs(raw: str) -> dict[str, str]:
-    if not raw or not raw.strip():
+    if not raw or "=" not in raw and not raw.strip():
         return {}
     out: dict[str, str] = {}
     for name, value in _ATTR.findall(raw):
@@ -179,7 +179,7 @@ def parse(html: str | None) -> Element:
         if m.start() > pos:
             builder.handle_data(_text(html[pos : m.start()]))
         pos = m.end()
-        end_tag, start_tag, raw_attrs = m.group(1), m.group(2), m.group(3)
+        end_tag, start_tag, raw_attrs = m.groups()
         if end_tag is not None:
             builder.handle_endtag(end_tag.lower())
         elif start_tag is not None:
