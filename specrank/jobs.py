@@ -497,8 +497,7 @@ def _good_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def jsonl_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed car table written as JSON Lines; returns the written lines."""
     out = f"{run_folder(spark, 'jsonl_write')}/records.jsonl"
-    J.write_jsonl(_cars(spark, tables_dir), out, mode="overwrite")
-    return J.read_jsonl_text(spark, out)
+    return J.read_jsonl_text(spark, J.replace_jsonl(_cars(spark, tables_dir), out))
 
 
 def jsonl_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -510,8 +509,8 @@ def json_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed lines written as a Parquet record table (corrupt lines
     quarantined beside it); returns the table as read back."""
     out = run_folder(spark, "json_to_parquet")
-    J.json_to_parquet(_scanned(spark, tables_dir), f"{out}/records.parquet", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/records.parquet")
+    written = J.json_to_parquet(_scanned(spark, tables_dir), f"{out}/records.parquet", f"{out}/quarantine")
+    return spark.read.parquet(written)
 
 
 def crawl_run_health(spark: SparkSession, tables_dir: str) -> DataFrame:

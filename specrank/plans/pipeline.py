@@ -47,14 +47,14 @@ def crawl_records(parsed: DataFrame, on_error: str = "null") -> DataFrame:
 def crawl_to_jsonl(pages: DataFrame, out: str, on_error: str = "null") -> DataFrame:
     """Write the crawl's records as JSON Lines to ``out`` and read them back.
 
-    The output folder is replaced as a whole; files become visible only
-    when the write job commits, so a stopped and restarted run leaves
-    neither duplicates nor gaps.
+    Each run replaces the earlier output as the next version of ``out``;
+    files become visible only when the write job commits, so a stopped and
+    restarted run leaves neither duplicates nor gaps.
     """
     spark = pages.sparkSession
     parsed = parsed_current_pages(pages)
-    J.write_jsonl(crawl_records(parsed, on_error), out, mode="overwrite")
-    return spark.read.schema(J.JSON_RECORD_SCHEMA).json(out).select(
+    written = J.replace_jsonl(crawl_records(parsed, on_error), out)
+    return spark.read.schema(J.JSON_RECORD_SCHEMA).json(written).select(
         *[F.col(f"`{f.name}`").alias(f.name.replace("-", "_")) for f in J.JSON_RECORD_SCHEMA.fields]
     )
 
@@ -75,7 +75,7 @@ def pages_to_report(
     records = R.assemble_records(L.catalog_walk(links, on_error), parsed, on_error)
     jsonl_path = f"{workdir}/records.jsonl"
     parquet_path = f"{workdir}/records.parquet"
-    J.write_jsonl(records, jsonl_path, mode="errorifexists")
+    J.write_jsonl(records, jsonl_path)
     from_json = spark.read.schema(J.JSON_RECORD_SCHEMA).option("mode", "FAILFAST").json(jsonl_path)
     typed = from_json.select(
         *[F.col(f"`{f.name}`").cast(t.dataType).alias(t.name) for f, t in zip(J.JSON_RECORD_SCHEMA.fields, RECORD_SCHEMA.fields)]

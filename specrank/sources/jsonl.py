@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from specrank.schema import JSON_RECORD_SCHEMA, RECORD_COLUMNS, RECORD_FIELDS, json_key
+from specrank.sources.versioned import current_path, current_version, write_version
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(JSON_RECORD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
@@ -43,19 +44,28 @@ def json_lines(records: DataFrame) -> DataFrame:
     return js.select(F.to_json(F.struct(*js.columns), {"ignoreNullFields": "false"}).alias("line"))
 
 
-def write_jsonl(records: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write records as UTF-8 JSON Lines with hyphenated keys and nulls.
+_JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
+
+
+def write_jsonl(records: DataFrame, path: str) -> None:
+    """Write records as UTF-8 JSON Lines with hyphenated keys and nulls to a
+    new folder ``path`` (which must not exist).
 
     Spark's file commit protocol publishes the files only when the whole
     job succeeds, so a failed or restarted run never leaves partial output.
     """
-    (
-        to_json_columns(records)
-        .write.mode(mode)
-        .option("ignoreNullFields", "false")
-        .option("encoding", "UTF-8")
-        .json(path)
-    )
+    to_json_columns(records).write.mode("errorifexists").options(**_JSON_OPTIONS).json(path)
+
+
+def replace_jsonl(records: DataFrame, folder: str) -> str:
+    """Replace the JSON Lines output kept in ``folder``; returns its path.
+
+    The records become the folder's next version; readers of the current
+    version switch to it once the write has committed, and earlier output
+    is never deleted.
+    """
+    n = write_version(to_json_columns(records), folder, fmt="json", options=_JSON_OPTIONS)
+    return current_path(folder, n)
 
 
 def read_jsonl_text(spark: SparkSession, path: str) -> DataFrame:
@@ -112,20 +122,26 @@ def json_to_parquet(
     scanned: DataFrame,
     target: str,
     quarantine: str,
-    mode: str = "errorifexists",
+    overwrite: bool = False,
     extra: list[str] | None = None,
-) -> None:
+) -> str:
     """Write well-formed records as an unpartitioned Parquet table.
 
-    Corrupt lines go to ``quarantine`` with their ``crawl_id``, ``line_no``
-    and text. ``mode="errorifexists"`` (the default) fails when the target
-    exists; pass ``"overwrite"`` to replace it.
+    ``target`` and ``quarantine`` are versioned folders: the table and the
+    corrupt lines (``crawl_id``, ``line_no``, text) are written as their
+    next version. The job fails when ``target`` already holds a version,
+    unless ``overwrite`` is set, in which case the new version replaces it
+    for readers. Returns the path of the written table.
     """
+    spark = scanned.sparkSession
+    if current_version(spark, target) is not None and not overwrite:
+        raise FileExistsError(f"{target} already holds a table; pass overwrite=True to replace it")
     keys = list(extra if extra is not None else ["crawl_id", "line_no"])
     good = scanned.where(~F.col("corrupt")).select(*keys, *RECORD_COLUMNS)
-    good.write.mode(mode).parquet(target)
+    n = write_version(good, target)
     bad = scanned.where(F.col("corrupt")).select(*keys, F.col("line").alias("text"))
-    bad.write.mode(mode).parquet(quarantine)
+    write_version(bad, quarantine)
+    return current_path(target, n)
 
 
 def corrupt_flag() -> Column:

@@ -40,17 +40,30 @@ def current_version(spark: SparkSession, table: str) -> int | None:
     return done[-1] if done else None
 
 
-def write_version(df: DataFrame, table: str) -> int:
-    """Write ``df`` as the next version of ``table`` and return its number."""
+def write_version(df: DataFrame, table: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> int:
+    """Write ``df`` as the next version of ``table`` and return its number.
+
+    Nothing is deleted: earlier versions stay until their owner removes
+    them, and readers move to the new version once it is committed.
+    """
     spark = df.sparkSession
     existing = _versions(spark, table)
     n = (existing[-1][0] + 1) if existing else 1
-    df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/version={n}")
+    df.write.mode("errorifexists").options(**(options or {})).format(fmt).save(current_path(table, n))
     return n
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
+def current_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/version={version}"
+
+
+def current_location(spark: SparkSession, table: str) -> str:
+    """Folder of the current (highest committed) version of ``table``."""
     n = current_version(spark, table)
     if n is None:
         raise FileNotFoundError(f"no complete version of {table}")
-    return spark.read.parquet(f"{table.rstrip('/')}/version={n}")
+    return current_path(table, n)
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(current_location(spark, table))

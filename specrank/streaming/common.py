@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -30,17 +32,46 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _committed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of committed attempts (with ``_SUCCESS``), one per batch."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    found = []
+    for batch in fs.listStatus(base):
+        if not (batch.isDirectory() and batch.getPath().getName().startswith("batch_id=")):
+            continue
+        for attempt in sorted(fs.listStatus(batch.getPath()), key=lambda st: st.getPath().getName()):
+            if attempt.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
+                found.append(attempt.getPath().toString())
+                break
+    return found
+
+
 def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch to ``folder/batch_id=<id>`` exactly once.
+    """Write one micro-batch under ``folder/batch_id=<id>`` exactly once.
 
-    A batch whose folder is already committed (has ``_SUCCESS``) is skipped,
-    so a batch replayed after a restart adds nothing; an uncommitted
-    attempt of the same batch is replaced.
+    Each attempt writes into its own ``attempt=<uuid>`` folder, and a batch
+    that already has a committed attempt (with ``_SUCCESS``) is skipped, so
+    a batch replayed after a restart adds nothing and nothing is deleted.
+    Readers take the committed attempt of each batch (``read_batches``).
     """
     target = f"{folder.rstrip('/')}/batch_id={batch_id}"
-    if exists(df.sparkSession, f"{target}/_SUCCESS"):
+    spark = df.sparkSession
+    if any(p.rstrip("/").rsplit("/", 1)[0].endswith(f"batch_id={batch_id}") for p in _committed_attempts(spark, folder)):
         return
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(f"{target}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
+    """All committed micro-batches of ``folder``, with their ``batch_id``;
+    None when no batch has been committed yet."""
+    paths = _committed_attempts(spark, folder)
+    if not paths:
+        return None
+    return spark.read.option("basePath", folder).parquet(*paths).drop("attempt")
 
 
 def run_available(query_builder, checkpoint: str):

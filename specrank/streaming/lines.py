@@ -19,7 +19,7 @@ from specrank.operators.upsert import distinct_records
 from specrank.schema import RECORD_COLUMNS
 from specrank.session import broadcast_if_small
 from specrank.sources.jsonl import parse_record_lines
-from specrank.streaming.common import exists, run_available, write_batch_once
+from specrank.streaming.common import read_batches, run_available, write_batch_once
 
 ALERT_COLUMNS = ["line_id", "crawl_id", "line_no", *RECORD_COLUMNS]
 
@@ -83,9 +83,9 @@ def current_table(spark: SparkSession, cars: DataFrame, updates: str) -> DataFra
     """The merged car table: the latest streamed record per URL, else the
     URL's record in the typed base table."""
     base = distinct_records(cars)
-    if not exists(spark, updates):
+    ups = read_batches(spark, updates)
+    if ups is None:
         return base.select(*RECORD_COLUMNS, F.lit(None).cast("long").alias("source_crawl_id"))
-    ups = spark.read.parquet(updates)
     latest = ups.groupBy("url").agg(F.max_by("rec", "key").alias("rec")).select("url", "rec.*")
     base = base.join(latest.select("url"), "url", "left_anti")
     return latest.select(*RECORD_COLUMNS, "source_crawl_id").unionByName(

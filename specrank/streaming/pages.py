@@ -28,7 +28,7 @@ from specrank.operators.extract import parse_pages
 from specrank.operators.links import catalog_walk, link_table
 from specrank.operators.records import fuel_fields, rating_fields, spec_fields
 from specrank.schema import FUEL_COLUMNS, RATING_COLUMNS, RECORD_COLUMNS, SPEC_COLUMNS
-from specrank.streaming.common import exists, run_available, write_batch_once
+from specrank.streaming.common import read_batches, run_available, write_batch_once
 
 _PARSED = ["links", "titles", "values", "rating_heading"]
 _KINDS = {"page": SPEC_SEGMENT, "fuel": FUEL_SEGMENT, "rating": RATING_SEGMENT}
@@ -111,9 +111,9 @@ def run_pages_stream(pages_stream: DataFrame, workdir: str) -> str:
 
 def current_state(spark: SparkSession, updates: str) -> DataFrame:
     """The latest written row of every key."""
-    if not exists(spark, updates):
+    ups = read_batches(spark, updates)
+    if ups is None:
         raise FileNotFoundError(f"the page stream has written no batch to {updates} yet")
-    ups = spark.read.parquet(updates)
     cols = [c for c in ups.columns if c not in ("key", "batch_id")]
     latest = ups.groupBy("key").agg(F.max_by(F.struct(*cols), "batch_id").alias("s"))
     return latest.select("key", "s.*")

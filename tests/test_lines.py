@@ -14,7 +14,7 @@ from specrank.operators import upsert as U
 from specrank.schema import RECORD_COLUMNS, RECORD_SCHEMA, json_key
 from specrank.sources import jsonl as J
 from specrank.sources import tables
-from specrank.sources.versioned import current_version, read_current, write_version
+from specrank.sources.versioned import current_location, current_version, read_current, write_version
 from specrank.streaming import lines as SL
 from specrank.streaming.common import table_stream
 
@@ -43,8 +43,8 @@ def test_jsonl_round_trip_keeps_nulls_and_polish_text(spark):
         _record("u2", name="", fuel="benzynowy", year_from=2008, fuel_avg=7.0),
     ]
     df = spark.createDataFrame(rows, RECORD_SCHEMA)
-    out = os.path.join(_scratch(), "records.jsonl")
-    J.write_jsonl(df, out)
+    folder = os.path.join(_scratch(), "records.jsonl")
+    out = J.replace_jsonl(df, folder)
     lines = [r["line"] for r in J.read_jsonl_text(spark, out).collect()]
     for line in lines:
         obj = json.loads(line)
@@ -52,8 +52,11 @@ def test_jsonl_round_trip_keeps_nulls_and_polish_text(spark):
         assert "rating" in obj and obj["rating"] is None
     back = J.read_jsonl_records(spark, out)
     assert same_bag(spark_rows(back), spark_rows(df))
-    J.write_jsonl(df.limit(1), out, mode="overwrite")
-    assert J.read_jsonl_text(spark, out).count() == 1
+    newer = J.replace_jsonl(df.limit(1), folder)
+    assert J.read_jsonl_text(spark, current_location(spark, folder)).count() == 1
+    assert newer == current_location(spark, folder)
+    # The earlier output is replaced for readers, not deleted.
+    assert J.read_jsonl_text(spark, out).count() == 2
 
 
 # Made-up raw lines: (text, corrupt).
@@ -87,11 +90,13 @@ def test_json_to_parquet_quarantines_and_refuses_existing_target(spark):
     df = spark.createDataFrame([(i + 1, 2, i + 1, t) for i, (t, _) in enumerate(LINES)], "line_id long, crawl_id long, line_no long, line string")
     out = _scratch()
     scanned = J.parse_record_lines(df)
-    J.json_to_parquet(scanned, f"{out}/t", f"{out}/q")
-    assert spark.read.parquet(f"{out}/t").count() == 2
-    assert spark.read.parquet(f"{out}/q").count() == 8
-    with pytest.raises(Exception):
+    written = J.json_to_parquet(scanned, f"{out}/t", f"{out}/q")
+    assert spark.read.parquet(written).count() == 2
+    assert read_current(spark, f"{out}/q").count() == 8
+    with pytest.raises(FileExistsError):
         J.json_to_parquet(scanned, f"{out}/t", f"{out}/q")
+    again = J.json_to_parquet(scanned.where(F.col("line_id") == 1), f"{out}/t", f"{out}/q", overwrite=True)
+    assert again == current_location(spark, f"{out}/t") and read_current(spark, f"{out}/t").count() == 1
 
 
 RUNS = [

@@ -147,7 +147,7 @@ def test_stream_pages_to_records_equals_batch(spark, pages):
     import pyarrow.parquet as pq
 
     from specrank.streaming import pages as SP
-    from specrank.streaming.common import table_stream
+    from specrank.streaming.common import read_batches, table_stream
 
     work = tempfile.mkdtemp(prefix="specrank-test-")
     src = f"{work}/pages"
@@ -165,7 +165,7 @@ def test_stream_pages_to_records_equals_batch(spark, pages):
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
     # Every micro-batch wrote the records it changed: an engine whose pages
     # arrived in several batches has several written versions.
-    written = spark.read.parquet(updates)
+    written = read_batches(spark, updates)
     assert written.select("batch_id").distinct().count() > 1
 
 
