@@ -112,7 +112,8 @@ def _sources(spark):
     cars = spark.createDataFrame(
         [_record(u + "a", hp=90), _record(u + "a", hp=90), _record(u + "b", hp=100), _record(u + "z", hp=50)], RECORD_SCHEMA
     )
-    # Run 3 started last; its lines beat run 2 even when stored first.
+    # Made-up records and lines. Run 3 started last; its lines beat run 2
+    # even when stored first.
     lines = [
         (1, 3, 1, _json(u + "a", hp=130)),
         (2, 2, 2, _json(u + "a", hp=120)),
