@@ -270,3 +270,16 @@ def test_score_breakdown_adds_up(spark, sf01):
             total += r[t]
         assert total == r["score"]
         assert 1.8 - 1e-9 <= r["fuel_term"] <= 4.95 + 1e-9 and 2.1 - 1e-9 <= r["rating_term"] <= 5.775 + 1e-9
+
+
+def test_ranking_plans_never_gather_rows_into_one_partition(spark, sf01):
+    cars = _cars(spark, sf01)
+    plans = {
+        "report": report_plans.ranked_shortlist(cars),
+        "per_site": report_plans.ranked_shortlist_per_site(cars),
+        "scores": ranking.criterion_scores(filters.shortlist(cars)),
+        "full": report_plans.full_ranking(cars),
+        "approx": ranking.approx_criterion_scores(filters.shortlist(cars)),
+    }
+    for name, df in plans.items():
+        assert "SinglePartition" not in _formatted_plan(spark, df), name
