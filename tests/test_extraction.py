@@ -202,3 +202,42 @@ def test_fast_parser_agrees_with_stdlib_parser(data_root):
     path = f"{data_root}/sf0.01/catalog_pages.parquet"
     for (h,) in duckdb.sql(f"select html from read_parquet('{path}')").fetchall():
         assert with_parser(fast, h) == with_parser(H.parse_with_stdlib, h)
+
+
+def test_foreign_pages_parse_alike_with_both_parsers(data_root):
+    """General web pages (unclosed tags, markup inside scripts, comments,
+    entities, truncation) give the same answers with both tree builders."""
+    import re as _re
+    from html import unescape
+
+    import duckdb
+
+    from specrank.operators import html as H
+
+    questions = PageQuestions(
+        containers=("ad",),
+        titled=(("div", "ad"),),
+        labels=(),
+        containing=(("h1", "h1", ""),),
+    )
+
+    def with_parser(fn, h):
+        original = H.parse
+        H.parse = fn
+        try:
+            return H.answer(h, questions)
+        finally:
+            H.parse = original
+
+    fast = H.parse
+    path = f"{data_root}/sf0.01/pages.parquet"
+    rows = duckdb.sql(f"select html from read_parquet('{path}')").fetchall()
+    titled = 0
+    for (h,) in rows:
+        got = with_parser(fast, h)
+        assert got == with_parser(H.parse_with_stdlib, h)
+        raw = _re.search(r"<h1>(.*?)</h1>", h or "", _re.S)
+        if raw and "<" not in raw.group(1):
+            assert got["first"]["h1"] == _re.sub(r"[ \t\n\r\f]+", " ", unescape(raw.group(1))).strip()
+            titled += 1
+    assert titled > len(rows) // 2
