@@ -120,6 +120,11 @@ def score_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.score_breakdown(_scored(spark, tables_dir))
 
 
+def rank_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shortlisted car's position with and without each weighted term."""
+    return ranking.rank_sensitivity(_scored(spark, tables_dir))
+
+
 def rank_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position of every shortlisted car in the score order."""
     return ranking.rank_all_rows(_scored(spark, tables_dir)).select("no", "url", "score")

@@ -380,3 +380,41 @@ def approx_criterion_scores(
             tests.append(F.coalesce(test, F.lit(False)))
         cols[c.score_column] = bucket_from_tests(*tests, BUCKETS[c.buckets])
     return df.withColumns(cols)
+
+
+def rank_sensitivity(scored: DataFrame) -> DataFrame:
+    """For every scored car and weighted term, its position without that term.
+
+    Each car keeps its position ``no`` in the full score order; for each of
+    the seven terms the score is recomputed without it (the other terms
+    added in their usual order) and every car is numbered again with the
+    same distributed numbering as ``rank_all_rows``. ``moved`` is
+    ``no - no_without``: how many places the car would gain without the
+    term, so a large negative value marks a term that lifts the car.
+    """
+    numbered = rank_all_rows(scored)
+    terms = score_terms()
+    keep = [c for c in RECORD_COLUMNS]
+    out = None
+    for name in terms:
+        rest = [c for n, c in terms.items() if n != name]
+        without = rest[0]
+        for c in rest[1:]:
+            without = without + c
+        variant = numbered.select(
+            *keep,
+            F.col("no").alias("no_with"),
+            F.col("score").alias("score_with"),
+            without.alias("score"),
+        )
+        ranked = rank_all_rows(variant).select(
+            F.col("no_with").alias("no"),
+            "url",
+            "name",
+            F.lit(name).alias("term"),
+            F.col("score_with").alias("score"),
+            F.col("score").alias("score_without"),
+            F.col("no").alias("no_without"),
+        )
+        out = ranked if out is None else out.unionByName(ranked)
+    return out.withColumn("moved", F.col("no") - F.col("no_without"))

@@ -284,3 +284,32 @@ def test_ranking_plans_never_gather_rows_into_one_partition(spark, sf01):
         assert "SinglePartition" not in _formatted_plan(spark, df), name
     # The full numbering (not checked here) sends only its offsets table,
     # one row per partition, through a single task.
+
+
+def test_rank_sensitivity_brute_force(spark, sf01):
+    from collections import Counter
+
+    scored = _scored(spark, sf01)
+    got = ranking.rank_sensitivity(scored).collect()
+    terms = list(ranking.score_terms())
+    rows = [r.asDict() for r in scored.select("*", *[c.alias(n) for n, c in ranking.score_terms().items()]).collect()]
+    rest = [c for c in RECORD_COLUMNS if c != "url"]
+
+    def key(r, score):
+        return (-score, r["url"], *[(0,) if r[c] is None else (1, r[c]) for c in rest])
+
+    expected = Counter()
+    for t in terms:
+        others = [x for x in terms if x != t]
+        scores = []
+        for r in rows:
+            s = r[others[0]]
+            for x in others[1:]:
+                s = s + r[x]
+            scores.append(s)
+        order = sorted(range(len(rows)), key=lambda i: key(rows[i], scores[i]))
+        for pos, i in enumerate(order, start=1):
+            expected[(rows[i]["url"], t, pos)] += 1
+    assert Counter((r["url"], r["term"], r["no_without"]) for r in got) == expected
+    assert all(r["moved"] == r["no"] - r["no_without"] for r in got)
+    assert len(got) == len(rows) * len(terms)
