@@ -301,29 +301,34 @@ def number_top_rows(df: DataFrame) -> DataFrame:
     return df.withColumn("no", F.row_number().over(w).cast("long"))
 
 
-def rank_all_rows(df: DataFrame) -> DataFrame:
+def rank_all_rows(df: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Add ``no`` to every row by the score order, without a single-task window.
 
-    The rows are range-partitioned and sorted; each row is tagged with its
-    partition and its position inside it, the table is checkpointed so the
-    positions are fixed, and each partition's offset is the number of rows
-    in the partitions before it (a table with one row per partition).
+    The rows are range-partitioned and sorted (by ``group_cols`` first when
+    given, numbering each group from 1); each row is tagged with its
+    partition and its position inside it, and the table is checkpointed so
+    the positions are fixed. A group's rows inside one partition are
+    contiguous, so a row's number is the group's rows in earlier
+    partitions plus its distance from the group's first row in its own
+    partition. The offsets table has one row per partition and group.
     """
+    group_cols = list(group_cols or [])
     tagged = checkpointed(
-        df.orderBy(*order_columns())
+        df.orderBy(*[F.col(g).asc_nulls_first() for g in group_cols], *order_columns())
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = tagged.groupBy("_pid", *group_cols).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first")
+    )
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
+        "_pid", *group_cols, "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off")
     )
-    joined = tagged.join(F.broadcast(offsets), "_pid")
-    no = F.col("_off") + (F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)) + 1
-    return joined.withColumn("no", no.cast("long")).drop("_pid", "_mid", "_off")
+    keys = [tagged["_pid"] == offsets["_pid"]] + [tagged[g].eqNullSafe(offsets[g]) for g in group_cols]
+    joined = tagged.join(broadcast_if_small(offsets), keys).select(tagged["*"], offsets["_first"], offsets["_off"])
+    no = F.col("_off") + (F.col("_mid") - F.col("_first")) + 1
+    return joined.withColumn("no", no.cast("long")).drop("_pid", "_mid", "_off", "_first")
 
 
 def _required_ranks(n: int) -> dict[str, int]:
@@ -388,33 +393,35 @@ def rank_sensitivity(scored: DataFrame) -> DataFrame:
     Each car keeps its position ``no`` in the full score order; for each of
     the seven terms the score is recomputed without it (the other terms
     added in their usual order) and every car is numbered again with the
-    same distributed numbering as ``rank_all_rows``. ``moved`` is
+    same distributed numbering as ``rank_all_rows``, grouped by term so one
+    sort serves all seven. ``moved`` is
     ``no - no_without``: how many places the car would gain without the
     term, so a large negative value marks a term that lifts the car.
     """
     numbered = rank_all_rows(scored)
     terms = score_terms()
-    keep = [c for c in RECORD_COLUMNS]
-    out = None
+    variants = None
     for name in terms:
         rest = [c for n, c in terms.items() if n != name]
         without = rest[0]
         for c in rest[1:]:
             without = without + c
         variant = numbered.select(
-            *keep,
+            *RECORD_COLUMNS,
+            F.lit(name).alias("term"),
             F.col("no").alias("no_with"),
             F.col("score").alias("score_with"),
             without.alias("score"),
         )
-        ranked = rank_all_rows(variant).select(
-            F.col("no_with").alias("no"),
-            "url",
-            "name",
-            F.lit(name).alias("term"),
-            F.col("score_with").alias("score"),
-            F.col("score").alias("score_without"),
-            F.col("no").alias("no_without"),
-        )
-        out = ranked if out is None else out.unionByName(ranked)
+        variants = variant if variants is None else variants.unionByName(variant)
+    # One distributed sort numbers all seven variants, each from 1.
+    out = rank_all_rows(variants, group_cols=["term"]).select(
+        F.col("no_with").alias("no"),
+        "url",
+        "name",
+        "term",
+        F.col("score_with").alias("score"),
+        F.col("score").alias("score_without"),
+        F.col("no").alias("no_without"),
+    )
     return out.withColumn("moved", F.col("no") - F.col("no_without"))
