@@ -313,3 +313,13 @@ def test_rank_sensitivity_brute_force(spark, sf01):
     assert Counter((r["url"], r["term"], r["no_without"]) for r in got) == expected
     assert all(r["moved"] == r["no"] - r["no_without"] for r in got)
     assert len(got) == len(rows) * len(terms)
+
+
+def test_grouped_numbering_equals_row_number_per_group(spark, sf01):
+    scored = _scored(spark, sf01)
+    groups = scored.withColumn("g", F.when(F.col("doors") == 5, F.lit("five")).when(F.col("hp") > 100, F.lit("strong")))
+    groups = groups.unionByName(groups.where(F.col("g") == "five").limit(3)).repartition(6)
+    got = sorted((r["g"], r["url"], r["no"]) for r in ranking.rank_all_rows(groups, group_cols=["g"]).collect())
+    w = Window.partitionBy("g").orderBy(*ranking.order_columns())
+    exp = sorted((r["g"], r["url"], r["no"]) for r in groups.select("g", "url", F.row_number().over(w).alias("no")).collect())
+    assert got == exp
