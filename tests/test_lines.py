@@ -236,3 +236,14 @@ def test_engine_history(spark):
         for r in U.engine_history(cars, good, runs).where(F.col("url") == u + "a").orderBy("version").collect()
     ]
     assert got == [(None, 1, 10, False), (2, 2, 8, True), (3, 3, 12, False)]
+
+
+def test_incomplete_version_is_ignored(spark):
+    cars, _, _ = _sources(spark)
+    table = os.path.join(_scratch(), "cars")
+    write_version(cars, table)
+    # A version folder without _SUCCESS, as an interrupted write leaves it.
+    os.makedirs(os.path.join(table, "version=2"))
+    assert current_version(spark, table) == 1
+    assert write_version(cars.limit(2), table) == 3
+    assert current_version(spark, table) == 3 and read_current(spark, table).count() == 2
