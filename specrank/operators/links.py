@@ -220,7 +220,7 @@ def page_edges(parsed: DataFrame) -> DataFrame:
     return link_edges.unionByName(sibling_edges).distinct()
 
 
-def page_depth(spark: SparkSession, parsed: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def page_depth(spark: SparkSession, parsed: DataFrame) -> DataFrame:
     """Shortest link depth of every stored page reachable from its seed.
 
     Breadth-first expansion to a fixed point: each round joins the pages
@@ -236,7 +236,7 @@ def page_depth(spark: SparkSession, parsed: DataFrame, max_rounds: int = 1000) -
     seeds = parsed.where(F.col("path") == presets.SEED_PATH).select("url").distinct()
     rounds = [checkpointed(seeds.withColumn("depth", F.lit(0).cast("long")))]
     depth = 0
-    while depth < max_rounds:
+    while True:
         depth += 1
         seen = rounds[0].select("url")
         for r in rounds[1:]:

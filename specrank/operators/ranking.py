@@ -22,7 +22,7 @@ from specrank import presets
 from specrank.functions.buckets import bucket_by_name, bucket_from_tests
 from specrank.presets import BUCKETS, Criterion
 from specrank.schema import RECORD_COLUMNS
-from specrank.session import broadcast_if_small, checkpointed
+from specrank.session import checkpointed
 
 _TESTS = (("ge75", 0.75, True), ("gt50", 0.5, False), ("gt25", 0.25, False))
 
@@ -43,30 +43,17 @@ def _directions(criteria: tuple[Criterion, ...]) -> Column:
     return expr
 
 
-# Largest number of distinct values per group that one window task sums.
-MAX_WINDOW_GROUP = 2_000_000
-
-
-def exclusive_prefix_sums(
-    df: DataFrame, key_cols: list[str], order_col: str, count_col: str, max_group: int = MAX_WINDOW_GROUP
-) -> DataFrame:
+def exclusive_prefix_sums(df: DataFrame, key_cols: list[str], order_col: str, count_col: str) -> DataFrame:
     """Add ``before``: the sum of ``count_col`` over earlier rows of the same key.
 
-    Rows are ordered by ``order_col`` (ascending, no nulls). Groups of up to
-    ``max_group`` rows are summed by a window per key. Larger groups are
-    range-partitioned on (key, order) and checkpointed; each partition's
-    per-key totals are turned into offsets (a table with one row per
-    partition and key), and rows add their offset to a running sum inside
-    their own partition, so no task ever holds more than one partition.
+    Rows are range-partitioned on (key, ``order_col``; ascending, no nulls) and
+    checkpointed; each partition's per-key totals are turned into offsets, and
+    rows add their offset to a running sum inside their own partition, so no
+    task ever holds more than one partition.
     """
     frame = (Window.unboundedPreceding, -1)
-    cached = df.persist()
-    largest = cached.groupBy(*key_cols).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_group:
-        w = Window.partitionBy(*key_cols).orderBy(order_col).rowsBetween(*frame)
-        return cached.withColumn("before", F.coalesce(F.sum(count_col).over(w), F.lit(0)).cast("long"))
     tagged = checkpointed(
-        cached.repartitionByRange(*key_cols, order_col)
+        df.repartitionByRange(*key_cols, order_col)
         .sortWithinPartitions(*key_cols, order_col)
         .withColumn("_pid", F.spark_partition_id())
     )
@@ -80,7 +67,7 @@ def exclusive_prefix_sums(
     )
     inner = Window.partitionBy("_pid", *key_cols).orderBy(order_col).rowsBetween(*frame)
     local = tagged.withColumn("_local", F.coalesce(F.sum(count_col).over(inner), F.lit(0)))
-    joined = local.join(broadcast_if_small(offsets), ["_pid", *key_cols])
+    joined = local.join(offsets, ["_pid", *key_cols])
     return joined.withColumn("before", (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_pid", "_local", "_offset"
     )
@@ -99,11 +86,11 @@ def value_histogram(
     group_cols = list(group_cols or [])
     part = [*group_cols, "criterion"]
     stacked = _stack_criteria(df, criteria, group_cols)
-    hist = stacked.groupBy(*part, "value").agg(F.count(F.lit(1)).cast("long").alias("cnt"))
+    hist = checkpointed(stacked.groupBy(*part, "value").agg(F.count(F.lit(1)).cast("long").alias("cnt")))
     sizes = hist.groupBy(*part).agg(
         F.sum("cnt").alias("n"), F.sum(F.when(F.col("value").isNull(), F.col("cnt")).otherwise(0)).alias("n_null")
     )
-    lt = exclusive_prefix_sums(hist.where(F.col("value").isNotNull()), part, "value", "cnt", MAX_WINDOW_GROUP)
+    lt = exclusive_prefix_sums(hist.where(F.col("value").isNotNull()), part, "value", "cnt")
     nulls = hist.where(F.col("value").isNull()).withColumn("before", F.lit(0).cast("long"))
     with_lt = lt.unionByName(nulls).join(sizes, part)
     asc = _directions(criteria)
@@ -137,8 +124,7 @@ def percent_rank_global(
     """One row per input row and criterion: keys, criterion, value and p.
 
     Equals ``percent_rank().over(Window.[partitionBy(group).]orderBy(c))``
-    per criterion. The histogram is joined back null-safely, broadcast when
-    its size allows.
+    per criterion. The histogram is joined back null-safely.
     """
     key_cols = list(key_cols or ["url"])
     group_cols = list(group_cols or [])
@@ -146,7 +132,7 @@ def percent_rank_global(
         *group_cols, "criterion", F.col("value").alias("_hv"), _percent(F.col("before"), F.col("n")).alias("p")
     )
     stacked = _stack_criteria(df, criteria, [*dict.fromkeys(key_cols + group_cols)])
-    small = broadcast_if_small(hist)
+    small = hist
     cond = [stacked["criterion"] == small["criterion"], stacked["value"].eqNullSafe(small["_hv"])]
     cond += [stacked[g].eqNullSafe(small[g]) for g in group_cols]
     joined = stacked.join(small, cond, "inner")
@@ -233,7 +219,7 @@ def criterion_scores(
         *[F.col(g).alias(f"_g_{g}") for g in group_cols],
         *[F.col(f"`{c.column}_{k}`").alias(f"_{c.column}__{k}") for c in criteria for n, _, _ in _TESTS for k in (f"t_{n}", f"null_{n}")],
     )
-    small = broadcast_if_small(renamed)
+    small = renamed
     joined = df.join(small, [df[g].eqNullSafe(small[f"_g_{g}"]) for g in group_cols], "left")
     cols = {
         c.column: {k: F.col(f"_{c.column}__{k}") for n, _, _ in _TESTS for k in (f"t_{n}", f"null_{n}")}
@@ -326,7 +312,7 @@ def rank_all_rows(df: DataFrame, group_cols: list[str] | None = None) -> DataFra
         "_pid", *group_cols, "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off")
     )
     keys = [tagged["_pid"] == offsets["_pid"]] + [tagged[g].eqNullSafe(offsets[g]) for g in group_cols]
-    joined = tagged.join(broadcast_if_small(offsets), keys).select(tagged["*"], offsets["_first"], offsets["_off"])
+    joined = tagged.join(offsets, keys).select(tagged["*"], offsets["_first"], offsets["_off"])
     no = F.col("_off") + (F.col("_mid") - F.col("_first")) + 1
     return joined.withColumn("no", no.cast("long")).drop("_pid", "_mid", "_off", "_first")
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from specrank.functions.cleaning import site_root
 from specrank.schema import RECORD_COLUMNS
-from specrank.session import broadcast_if_small
 
 
 def run_health(runs: DataFrame, scanned: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def ordered_sources(cars: DataFrame, good_lines: DataFrame, runs: DataFrame) ->
         F.lit(None).cast("long").alias("_line_no"),
         F.lit(None).cast("long").alias("_line_id"),
     )
-    started = broadcast_if_small(runs.select("crawl_id", F.col("started_at").alias("_started")))
+    started = runs.select("crawl_id", F.col("started_at").alias("_started"))
     lines = good_lines.join(started, "crawl_id", "left").select(
         *RECORD_COLUMNS,
         F.col("crawl_id").alias("source_crawl_id"),
@@ -130,7 +129,7 @@ def record_changes(cars: DataFrame, good_lines: DataFrame, runs: DataFrame) -> D
     )
     w = Window.partitionBy("crawl_id", "url").orderBy(F.col("line_no").desc(), F.col("line_id").desc())
     last_lines = good_lines.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    vn = last_lines.join(broadcast_if_small(versions), "crawl_id").select("root", "version", "crawl_id", *RECORD_COLUMNS)
+    vn = last_lines.join(versions, "crawl_id").select("root", "version", "crawl_id", *RECORD_COLUMNS)
     allv = v0.unionByName(vn)
     compare = [c for c in RECORD_COLUMNS if c != "url"]
     older = allv.select(
@@ -156,7 +155,7 @@ def record_changes(cars: DataFrame, good_lines: DataFrame, runs: DataFrame) -> D
         "left",
     )
     out = joined.withColumn("change", change).where(F.col("change").isNotNull())
-    return out.join(broadcast_if_small(pairs), ["root", "pair"], "inner").select(
+    return out.join(pairs, ["root", "pair"], "inner").select(
         "older_crawl_id", "newer_crawl_id", "url", "change"
     )
 
@@ -166,9 +165,7 @@ def resume_targets(runs: DataFrame, good_lines: DataFrame, engine_paths: DataFra
 
     ``engine_paths`` holds the walk's (root, path) pairs.
     """
-    # One row per stopped run: broadcast, so the engines of a site that holds
-    # most of the catalogue are never shuffled by site.
-    stopped = broadcast_if_small(runs.where(F.col("outcome") == "stopped").select("crawl_id", "root"))
+    stopped = runs.where(F.col("outcome") == "stopped").select("crawl_id", "root")
     engines = engine_paths.select("root", F.concat("root", "path").alias("url")).distinct()
     wanted = engines.join(stopped, "root").select("crawl_id", "url")
     written = good_lines.select("crawl_id", "url").distinct()
@@ -194,7 +191,7 @@ def engine_history(cars: DataFrame, good_lines: DataFrame, runs: DataFrame) -> D
     )
     w = Window.partitionBy("crawl_id", "url").orderBy(F.col("line_no").desc(), F.col("line_id").desc())
     last = good_lines.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    started = broadcast_if_small(runs.select("crawl_id", "started_at"))
+    started = runs.select("crawl_id", "started_at")
     later = last.join(started, "crawl_id", "left").select(
         "url", "crawl_id", "started_at", "rating_count", "rating", "fuel_reports_count"
     )

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder, checkpoints and shipped code."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a derived lookup table may have to be broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -44,19 +40,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{base}/specrank-runs/{job}/{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its row count is at most ``max_rows``.
-
-    ``df`` must be a small derived table (a histogram, a threshold table);
-    it is cached, counted, and either hinted for broadcast or left to a
-    shuffle join when it turns out larger than the bound.
-    """
-    cached = df.persist()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    return cached
-
-
 _SHIPPED: set[int] = set()
 
 

@@ -18,19 +18,9 @@ from specrank.sources.versioned import current_path, current_version, write_vers
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(JSON_RECORD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 
-_STRING_KEYS = [json_key(n) for n, t in RECORD_FIELDS if isinstance(t, T.StringType)]
-_DOUBLE_KEYS = [json_key(n) for n, t in RECORD_FIELDS if isinstance(t, T.DoubleType)]
-
-
-def _key_followed_by(keys: list[str], value_start: str) -> str:
-    alternatives = "|".join(k.replace("-", "\\-") for k in keys)
-    return f'(?<!\\\\)"({alternatives})"\\s*:\\s*{value_start}'
-
-
-# A string field holding something other than a string or null, and a
-# double field holding a string: JSON that the record schema rejects.
-WRONG_STRING_VALUE = _key_followed_by(_STRING_KEYS, '[^\\s"n]')
-WRONG_DOUBLE_VALUE = _key_followed_by(_DOUBLE_KEYS, '"')
+_END_MARK = "end of this line"
+# Types, as Spark names them, that the values of each kind of field may have.
+_ALLOWED_TYPES = {"string": "STRING", "bigint": "BIGINT", "double": "BIGINT|DOUBLE|DECIMAL.*"}
 
 
 def to_json_columns(records: DataFrame) -> DataFrame:
@@ -85,15 +75,18 @@ def parse_record_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     parsed = F.from_json(
         text, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     )
-    trimmed = F.trim(text)
+    # In an array with an end mark, text that isn't whole JSON fails to parse, and
+    # the mark is the second element only if the line is one value.
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     corrupt = (
-        parsed.isNull()
-        | parsed[_CORRUPT].isNotNull()
-        | ~trimmed.startswith("{")
-        | ~trimmed.endswith("}")
-        | text.rlike(WRONG_STRING_VALUE)
-        | text.rlike(WRONG_DOUBLE_VALUE)
+        values.isNull()
+        | ~F.coalesce(F.try_variant_get(values, "$[1]", "string") == _END_MARK, F.lit(False))
+        | ~F.coalesce(F.schema_of_variant(F.variant_get(values, "$[0]", "variant")).startswith("OBJECT<"), F.lit(False))
     )
+    for name, kind in RECORD_FIELDS:
+        value = F.variant_get(values, f"$[0]['{json_key(name)}']", "variant")
+        allowed = f"^(VOID|{_ALLOWED_TYPES[kind.simpleString()]})$"
+        corrupt = corrupt | ~F.coalesce(F.schema_of_variant(value).rlike(allowed), F.lit(True))
     corrupt = F.coalesce(corrupt, F.lit(True))
     with_parsed = lines.withColumn("_j", parsed).withColumn("corrupt", corrupt)
     fields = [

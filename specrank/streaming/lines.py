@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from specrank.operators.filters import shortlist
 from specrank.operators.upsert import distinct_records
 from specrank.schema import RECORD_COLUMNS
-from specrank.session import broadcast_if_small
 from specrank.sources.jsonl import parse_record_lines
 from specrank.streaming.common import read_batches, run_available, write_batch_once
 
@@ -45,11 +44,11 @@ def _source_key() -> F.Column:
 def current_record_updates(lines_stream: DataFrame, runs: DataFrame) -> DataFrame:
     """Streaming aggregation: per URL the record of its greatest source key.
 
-    ``runs`` is the static crawl-run table (one row per run), broadcast
-    into the stream to give each line its run's start time.
+    ``runs`` is the static crawl-run table (one row per run), joined
+    to the stream to give each line its run's start time.
     """
     parsed = parse_record_lines(lines_stream).where(~F.col("corrupt"))
-    started = broadcast_if_small(runs.select("crawl_id", "started_at"))
+    started = runs.select("crawl_id", "started_at")
     keyed = parsed.join(started, "crawl_id", "left")
     record = F.struct(*[F.col(c) for c in RECORD_COLUMNS if c != "url"], F.col("crawl_id").alias("source_crawl_id"))
     return keyed.groupBy("url").agg(

@@ -71,6 +71,15 @@ LINES = [
     ('{"url":"h"} tail', True),
     ("", True),
     ('{"url":"i","unknown":{"x":1},"name":"a \\"url\\": 5"}', False),
+    ('{"url":"a","doors":5}{"url":"b","doors":4}', True),
+    ('{"url":"a"},{"url":"b"}', True),
+    ('{"url":"a","doors":5} x }', True),
+    ('{"url":"a"}] {}', True),
+    ('{"url":"a","extra":{"name":5}}', False),
+    ('{"url":"a"}\r', False),
+    ('[{"url":"a"}]', True),
+    ("7", True),
+    ("null", True),
 ]
 
 
@@ -91,8 +100,8 @@ def test_json_to_parquet_quarantines_and_refuses_existing_target(spark):
     out = _scratch()
     scanned = J.parse_record_lines(df)
     written = J.json_to_parquet(scanned, f"{out}/t", f"{out}/q")
-    assert spark.read.parquet(written).count() == 2
-    assert read_current(spark, f"{out}/q").count() == 8
+    assert spark.read.parquet(written).count() == sum(not corrupt for _, corrupt in LINES)
+    assert read_current(spark, f"{out}/q").count() == sum(corrupt for _, corrupt in LINES)
     with pytest.raises(FileExistsError):
         J.json_to_parquet(scanned, f"{out}/t", f"{out}/q")
     again = J.json_to_parquet(scanned.where(F.col("line_id") == 1), f"{out}/t", f"{out}/q", overwrite=True)

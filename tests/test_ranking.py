@@ -243,7 +243,7 @@ def test_distributed_prefix_sums_equal_window(spark):
     rnd = random.Random(7)
     rows = [(k, float(v), rnd.randint(1, 5)) for k in ("a", "b", "c") for v in rnd.sample(range(5000), 400)]
     df = spark.createDataFrame(rows, "k string, v double, c long").repartition(5)
-    got = {(r["k"], r["v"]): r["before"] for r in ranking.exclusive_prefix_sums(df, ["k"], "v", "c", max_group=1).collect()}
+    got = {(r["k"], r["v"]): r["before"] for r in ranking.exclusive_prefix_sums(df, ["k"], "v", "c").collect()}
     exp = {}
     for k in ("a", "b", "c"):
         total = 0
@@ -253,14 +253,6 @@ def test_distributed_prefix_sums_equal_window(spark):
     assert got == exp
 
 
-def test_percent_ranks_through_distributed_path(spark, sf01, monkeypatch):
-    monkeypatch.setattr(ranking, "MAX_WINDOW_GROUP", 1)
-    sl = filters.shortlist(_cars(spark, sf01))
-    got = spark_rows(ranking.criterion_scores(sl))
-    exp = spark_rows(_window_scores(sl))
-    assert same_bag(got, exp), bag_diff(got, exp)
-
-
 def test_score_breakdown_adds_up(spark, sf01):
     rows = ranking.score_breakdown(_scored(spark, sf01)).collect()
     assert rows
