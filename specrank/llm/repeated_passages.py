@@ -85,7 +85,7 @@ def locate(words: Words, recurring: np.ndarray) -> list[np.ndarray]:
     words, not hashes.
     """
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    corpus, letters = spelled(words.codes, len(words.texts.dictionary))
+    corpus, letters = spelled(words.codes, len(words.distinct))
     recurring = np.sort(recurring)
     for start, end in words.spans() if len(recurring) else ():
         phrases, picks = picked_phrases(words.hashes[start:end])
@@ -146,9 +146,8 @@ def _without_repeats(texts: pa.Table, known: pa.Table) -> pa.Table:
             change[gone] += 1
             change[gone + WINDOW_WORDS] -= 1
             kept = np.cumsum(change)[:n] == 0
-        text = words.texts.slice(start, n)
-        text = " ".join((text if kept.all() else text.filter(pa.array(kept))).to_pylist())
-        rows.append((n, n - int(kept.sum()), text))
+        left = words.codes[start:end][kept].tolist()
+        rows.append((n, n - len(left), " ".join(map(words.distinct.__getitem__, left))))
     counts = [pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)]
     return pa.table([texts.column("doc_id"), *counts, pa.array([r[2] for r in rows])],
                     ["doc_id", "n_words", "n_removed", "kept_text"])

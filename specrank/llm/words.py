@@ -27,7 +27,7 @@ class Words:
     bounds: np.ndarray  # where each text's words begin; the last entry is their end
     codes: np.ndarray  # number of each word among the distinct ones
     hashes: np.ndarray  # 64-bit hash of each word
-    texts: pa.Array  # the words themselves, dictionary-encoded
+    distinct: list[str]  # the distinct words by number
 
     def spans(self) -> Iterator[tuple[int, int]]:
         return zip(self.bounds.tolist(), self.bounds[1:].tolist(), strict=False)
@@ -51,7 +51,7 @@ def split_words(texts: pa.Array) -> Words:
         (xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words), np.uint64, len(words)
     )
     codes = coded.indices.to_numpy()
-    return Words(bounds, codes, known[codes] if len(words) else np.zeros(0, np.uint64), coded)
+    return Words(bounds, codes, known[codes] if len(words) else np.zeros(0, np.uint64), words)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
