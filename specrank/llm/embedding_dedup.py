@@ -151,12 +151,11 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
                     for chosen, cell in space.cells(rotated, block):
                         own = cell if own is None else own
                         part = same.take(pa.array(chosen))
-                        whole = lambda v, k=len(chosen): pa.array(np.full(k, v, dtype=np.int64))
+                        numbers = [np.full(len(chosen), n), np.full(len(chosen), block), cell, own[chosen]]
                         yield pa.RecordBatch.from_arrays(
-                            [*part.columns, whole(n), whole(block),
-                             pa.array(cell.astype(np.int64)), pa.array(own[chosen].astype(np.int64))],
+                            [*part.columns, *(pa.array(x.astype(np.int64)) for x in numbers)],
                             [*part.schema.names, "dimensions", "block", "cell", "own_cell"],
-                        )
+                        )
 
     kinds = {f.name: f.dataType.simpleString() for f in equal.schema}
     schema = ", ".join(f"{c} {k}" for c, k in kinds.items())

@@ -107,11 +107,8 @@ def accepted(kind: str, value: Column) -> Column:
     n = F.length(digits_of(value))
     if kind == "ip":
         # A part of more than three digits after leading zeros exceeds 255.
-        part = lambda p: F.regexp_replace(p, "^0+(?=[0-9])", "")
-        return F.forall(
-            F.split(value, r"\."),
-            lambda p: (F.length(part(p)) <= 3) & (F.substring(part(p), 1, 3).cast("int") <= 255),
-        )
+        parts = F.transform(F.split(value, r"\."), lambda p: F.regexp_replace(p, "^0+(?=[0-9])", ""))
+        return F.forall(parts, lambda p: (F.length(p) <= 3) & (F.substring(p, 1, 3).cast("int") <= 255))
     if kind == "card":
         return n.between(13, 19) & passes_luhn(digits_of(value))
     if kind == "phone":
@@ -124,6 +121,16 @@ def base_spans(text: Column, kind: str) -> Column:
     return F.filter(found, lambda s: accepted(kind, s["value"]))
 
 
+def character_class(c: Column) -> Column:
+    """0 for no character, 1 for white space, 2 for letters and digits, 3 for others."""
+    return (
+        F.when(c == "", 0)
+        .when(F.regexp_like(c, F.lit(r"\s")), 1)
+        .when(F.regexp_like(c, F.lit(r"[\p{L}0-9_]")), 2)
+        .otherwise(3)
+    )
+
+
 def candidates(text: Column, kind: str) -> Column:
     """Loose candidates of ``kind`` with the features the trees read."""
 
@@ -132,10 +139,6 @@ def candidates(text: Column, kind: str) -> Column:
         lead = F.substr(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1,
                         F.least(s["start"], F.lit(CONTEXT)))
         tail = F.substr(text, s["end"] + 1, F.lit(1))
-        side = lambda c: (
-            F.when(c == "", 0).when(F.regexp_like(c, F.lit(r"\s")), 1)
-            .when(F.regexp_like(c, F.lit(r"[\p{L}0-9_]")), 2).otherwise(3)
-        )
         digits = F.length(digits_of(value))
         return F.struct(
             s["start"].alias("start"),
@@ -146,9 +149,9 @@ def candidates(text: Column, kind: str) -> Column:
             F.least(F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")), F.lit(5))
             .cast("int").alias("separators"),
             F.regexp_like(lead, F.lit(CUES)).cast("int").alias("cue"),
-            side(F.right(lead, F.lit(1))).alias("before"),
-            side(tail).alias("after"),
-        )
+            character_class(F.right(lead, F.lit(1))).alias("before"),
+            character_class(tail).alias("after"),
+        )
 
     return F.transform(match_spans(text, LOOSE[kind], LOOSE_NEEDS[kind]), describe)
 
@@ -191,13 +194,17 @@ def personal_data(docs: DataFrame) -> DataFrame:
     null text counts as empty and has none; repeated rows are judged alike.
     """
     text = F.col("text")
-    bare = lambda kind: lambda s: F.struct(
-        F.lit(KINDS.index(kind)).alias("kind"), s["start"].alias("start"), s["end"].alias("end")
-    )
+
+    def base_of(kind: str) -> Column:
+        number = F.lit(KINDS.index(kind)).alias("kind")
+        return F.transform(
+            base_spans(text, kind), lambda s: F.struct(number, s["start"].alias("start"), s["end"].alias("end"))
+        )
+
     spans = stored(
         docs.select("doc_id", whole_text().alias("text")).select(
             "doc_id",
-            F.concat(*(F.transform(base_spans(text, k), bare(k)) for k in KINDS)).alias("base"),
+            F.concat(*(base_of(k) for k in KINDS)).alias("base"),
             F.concat(*(candidates(text, k) for k in KINDS)).alias("loose"),
         ),
         "personal-data-candidates",

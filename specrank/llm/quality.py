@@ -53,7 +53,7 @@ def features(text: str) -> list[float]:
         repeats / w, distinct / w, math.log(max(1, distinct)) / math.log(w + 1),
         math.log1p(len(words)), min(letters / w, 30.0), len(set(lines)) / len(lines),
         min(math.log1p(w / len(lines)), 8.0), float(not words),
-    ]
+    ]
 
 
 def expand(x: np.ndarray) -> np.ndarray:
@@ -89,10 +89,10 @@ def fit_positive_unlabelled(
     Without rows of either kind every text scores the prior.
     """
     mean, scale = standardise(np.vstack([positives, unlabelled]))
-    prepare = lambda x: np.hstack([
-        expand(np.clip((x - mean) / scale, -8, 8)), np.ones((len(x), 1))
-    ])
-    p, u = prepare(positives), prepare(unlabelled)
+    p, u = (
+        np.hstack([expand(np.clip((x - mean) / scale, -8, 8)), np.ones((len(x), 1))])
+        for x in (positives, unlabelled)
+    )
     w = np.zeros(p.shape[1])
     w[-1] = math.log(prior / (1 - prior))
     if not len(p) or not len(u):

@@ -149,8 +149,8 @@ def _without_repeats(texts: pa.Table, known: pa.Table) -> pa.Table:
         left = words.codes[start:end][kept].tolist()
         rows.append((n, n - len(left), " ".join(map(words.distinct.__getitem__, left))))
     counts = [pa.array([r[i] for r in rows], pa.int64()) for i in (0, 1)]
-    return pa.table([texts.column("doc_id"), *counts, pa.array([r[2] for r in rows])],
-                    ["doc_id", "n_words", "n_removed", "kept_text"])
+    columns = [texts.column("doc_id"), *counts, pa.array([r[2] for r in rows])]
+    return pa.table(columns, ["doc_id", "n_words", "n_removed", "kept_text"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def features(text: str, hits: Hits) -> list[float]:
         float(entries > 0), float(entries > 1), float(entries > 2), math.log1p(entries),
         math.log1p(rate), float(rate > 2), float(rate > 6), math.log1p(densest),
         math.log1p(max(0, abuse)), math.log1p(1000 * near / n), math.log1p(quoted),
-    ]
+    ]
 
 
 def training_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:

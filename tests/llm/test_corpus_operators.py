@@ -77,10 +77,9 @@ def _reach(ids, pairs) -> dict:
 
 
 def test_exact_duplicates(docs, rows):
-    lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
     groups = defaultdict(list)
     for i, t, *_ in rows:
-        groups[lower(t)].append(i)
+        groups[re.sub("[A-Z]", lambda m: m[0].lower(), t or "")].append(i)
     expected = {
         (i, max(g), len(g), i == max(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for i in g
     }
@@ -97,7 +96,7 @@ def test_jaccard_join(docs, rows):
     pairs = [
         (a, b) for a in sets for b in sets
         if a < b and sets[a] and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])
-    ]
+    ]
     links, reach = Counter(i for p in pairs for i in p), _reach(sets, pairs)
     got = {r["doc_id"]: r for r in jaccard_join.jaccard_join(docs).collect()}
     assert {i: (r["n_links"], r["class_id"]) for i, r in got.items()} == {i: (links[i], reach[i]) for i in sets}
@@ -194,7 +193,7 @@ def test_personal_data_base_spans(spark):
         1: [("card", "4111 1111 1111 1111")],
         2: [("phone", "+1 (555) 010-9999")],
         3: [], 4: [], 5: [],
-    }
+    }
 
 
 def test_embedding_links(spark):
@@ -206,7 +205,10 @@ def test_embedding_links(spark):
     made = [(i, v, None if i == 3 else i % 2, "x") for i, v in enumerate([*vectors, *odd])]
     docs = spark.createDataFrame(made, "vec_id long, embedding array<float>, label int, block string")
     good = [(i, np.array(v, np.float32).astype(float), k) for i, v, k, _ in made[: len(vectors)] if k is not None]
-    cosine = lambda a, b: a @ b / np.sqrt((a @ a) * (b @ b))
+
+    def cosine(a, b):
+        return a @ b / np.sqrt((a @ a) * (b @ b))
+
     pairs = [(i, j) for i, a, k in good for j, b, m in good if i < j and k == m and cosine(a, b) >= 0.98]
     links, reach = Counter(i for p in pairs for i in p), _reach([r[0] for r in made], pairs)
     assert pairs
