@@ -19,14 +19,16 @@ from specrank.functions.formatting import format_score as format_score_col
 from specrank.functions.formatting import value_with_count as value_with_count_col
 from specrank.operators import coverage as CV
 from specrank.operators import extract as X
-from specrank.operators import filters, ranking
+from specrank.operators import filters, fuel_estimate, overview, ranking, same_cars, unbeaten
 from specrank.operators import links as L
 from specrank.operators import records as R
 from specrank.operators import upsert as U
+from specrank.plans import drift
 from specrank.plans import pipeline as P
 from specrank.plans import report as report_plans
 from specrank.schema import RECORD_COLUMNS
 from specrank.session import checkpointed, run_folder
+from specrank.sources import json_schema as JS
 from specrank.sources import jsonl as J
 from specrank.sources import tables
 from specrank.sources.pages import latest_pages as _latest_pages
@@ -142,12 +144,12 @@ def top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top 100 projected into the 16 report columns."""
-    return report_plans.ranked_shortlist(_cars(spark, tables_dir), presets.TOP_K)
+    return report_plans.ranked_shortlist(_cars(spark, tables_dir))
 
 
 def ranked_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: the best 100 shortlisted cars as a numbered report."""
-    return report_plans.ranked_shortlist(_cars(spark, tables_dir), presets.TOP_K)
+    return report_plans.ranked_shortlist(_cars(spark, tables_dir))
 
 
 def full_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,6 +159,11 @@ def full_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def custom_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best 100 roomy, frugal and recent diesels, by conditions and weights of their own."""
+    return report_plans.ranked_shortlist(_cars(spark, tables_dir), presets.ROOMY_DIESELS, extra=["url"])
+
+
 def ranked_shortlist_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship ranking within each catalogue site."""
     return report_plans.ranked_shortlist_per_site(_cars(spark, tables_dir), presets.TOP_K)
@@ -179,6 +186,26 @@ def value_with_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def model_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cars, consumption and rating per site, brand and model, pooled over all reports."""
+    return overview.model_overview(_cars(spark, tables_dir))
+
+
+def unbeaten_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortlisted cars that no other one beats on all scored criteria."""
+    return unbeaten.unbeaten_cars(filters.shortlist(_cars(spark, tables_dir)))
+
+
+def same_car_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cars stored under several URLs."""
+    return same_cars.same_car_groups(_cars(spark, tables_dir))
+
+
+def estimate_fuel_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumption of every car as estimated from its other properties."""
+    return fuel_estimate.estimate_fuel_use(_cars(spark, tables_dir))
+
+
 def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed car table, read with its declared schema."""
     return _cars(spark, tables_dir)
@@ -430,9 +457,7 @@ def sibling_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One 22-field record per engine link occurrence (lenient)."""
-    parsed = checkpointed(_parsed(spark, tables_dir, _SPEC + _FUEL + _RATING))
-    walk = L.catalog_walk(L.materialize(L.link_table(parsed)))
-    return R.assemble_records(walk, parsed, on_error="null")
+    return _crawled(spark, tables_dir)[0]
 
 
 def page_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -510,6 +535,15 @@ def jsonl_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.jsonl_scan(tables.record_lines(spark, tables_dir))
 
 
+def infer_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level keys and types found in the raw lines, which are written as a
+    Parquet table with that schema."""
+    lines = tables.record_lines(spark, tables_dir)
+    fields = checkpointed(JS.infer_json_schema(lines))
+    JS.write_with_schema(lines, fields, f"{run_folder(spark, 'infer_json_schema')}/lines.parquet")
+    return fields
+
+
 def json_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed lines written as a Parquet record table (corrupt lines
     quarantined beside it); returns the table as read back."""
@@ -535,10 +569,37 @@ def upsert_crawl_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current(spark, table)
 
 
+def _crawled(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Records of the stored pages, and the link table they were reached by."""
+    parsed = checkpointed(_parsed(spark, tables_dir, _SPEC + _FUEL + _RATING))
+    links = L.materialize(L.link_table(parsed))
+    return R.assemble_records(L.catalog_walk(links), parsed, on_error="null"), links
+
+
+def refresh_car_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged car table brought up to date with the stored pages, cars that
+    left their site marked; written as a new version and read back."""
+    crawled, links = _crawled(spark, tables_dir)
+    urls = _pages(spark, tables_dir).select("url")
+    current = U.refreshed_records(_upserted(spark, tables_dir), crawled, L.missing_linked_pages(links, urls), urls)
+    table = f"{run_folder(spark, 'refresh_car_table')}/cars"
+    write_version(current, table)
+    return read_current(spark, table)
+
+
+def shortlist_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl run, the cars that entered or left the top 100."""
+    scanned = _scanned(spark, tables_dir)
+    runs = tables.crawl_runs(spark, tables_dir)
+    return drift.shortlist_drift(
+        _cars(spark, tables_dir), scanned, J.well_formed(scanned), runs, _crawled(spark, tables_dir)[0]
+    )
+
+
 def ranked_current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship report over the merged, current car table."""
     merged = _upserted(spark, tables_dir).select(*RECORD_COLUMNS)
-    return report_plans.ranked_shortlist(merged, presets.TOP_K)
+    return report_plans.ranked_shortlist(merged)
 
 
 def record_changes_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,6 +116,16 @@ def shortlist_conditions() -> list[Condition]:
     return [by_name[n] for n in order]
 
 
+def ranking_conditions(ranking: presets.Ranking) -> list[Condition]:
+    """The conditions of a ranking: excluded names, equalities, bounds, not null."""
+    return (
+        exclude_name_conditions(ranking.excluded_names)
+        + equals_conditions(ranking.equals)
+        + range_conditions(ranking.bounds)
+        + not_null_conditions(ranking.not_null)
+    )
+
+
 def conjunction(conditions: list[Condition]) -> Column:
     test = F.lit(True)
     for c in conditions:

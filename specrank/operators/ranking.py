@@ -15,12 +15,15 @@ so the wide table is scored by a projection with no join and no shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specrank import presets
 from specrank.functions.buckets import bucket_by_name, bucket_from_tests
-from specrank.presets import BUCKETS, Criterion
+from specrank.presets import BUCKETS, Criterion, Term
 from specrank.schema import RECORD_COLUMNS
 from specrank.session import checkpointed
 
@@ -229,33 +232,23 @@ def criterion_scores(
     return scored.drop(*[c for c in small.columns])
 
 
-def score_terms() -> dict[str, Column]:
-    """The seven weighted terms of the score, in the order they are added:
-    year, weight, acceleration and engine size, then fuel use times its
-    sample-size multiplier (weight 3), trunk, and rating times its
-    multiplier (weight 3.5). ``vmax_s`` does not count."""
-    return {
-        "year_from_term": F.col("year_from_s"),
-        "weight_term": F.col("weight_s"),
-        "acc_term": F.col("acc_s"),
-        "cc_term": F.col("cc_s"),
-        "fuel_term": (F.lit(3.0) * F.col("fuel_avg_s")) * F.col("fuel_reports_count_s"),
-        "trunk_term": F.lit(1.0) * F.col("trunk_s"),
-        "rating_term": (F.lit(3.5) * F.col("rating_s")) * F.col("rating_count_s"),
-    }
+def score_terms(terms: tuple[Term, ...] = presets.SCORE_TERMS) -> dict[str, Column]:
+    """The weighted terms of the score by name, in the order they are added."""
+    out = {}
+    for t in terms:
+        out[t.name] = F.lit(float(t.weight)) * F.col(f"{t.column}_s")
+        if t.multiplier:
+            out[t.name] = out[t.name] * F.col(f"{t.multiplier}_s")
+    return out
 
 
-def weighted_score(df: DataFrame) -> DataFrame:
+def weighted_score(df: DataFrame, terms: tuple[Term, ...] = presets.SCORE_TERMS) -> DataFrame:
     """Add ``score``, the weighted sum of the criterion scores.
 
-    The operand order is fixed (see ``score_terms``) so that equal scores
-    are equal in double precision.
+    The terms are added in the order given, so that equal scores are equal in
+    double precision.
     """
-    terms = list(score_terms().values())
-    score = terms[0]
-    for t in terms[1:]:
-        score = score + t
-    return df.withColumn("score", score)
+    return df.withColumn("score", reduce(add, score_terms(terms).values()))
 
 
 def score_breakdown(scored: DataFrame) -> DataFrame:

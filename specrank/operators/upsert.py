@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specrank.functions.cleaning import site_root
+from specrank.presets import SEED_PATH
 from specrank.schema import RECORD_COLUMNS
 
 
@@ -48,15 +49,22 @@ def run_health(runs: DataFrame, scanned: DataFrame) -> DataFrame:
 
 
 def _record_order(df: DataFrame) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in RECORD_COLUMNS if c in df.columns]
+    """Greatest record first: columns in table order, null lowest."""
+    return [F.col(c).desc_nulls_last() for c in RECORD_COLUMNS if c in df.columns]
 
 
 def distinct_records(cars: DataFrame) -> DataFrame:
-    """One row per URL of a table whose repeated URLs are copies."""
+    """One row per URL; where rows of one URL differ, the greatest."""
     w = Window.partitionBy("url").orderBy(*_record_order(cars))
     return cars.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def last_line_per_run(good_lines: DataFrame) -> DataFrame:
+    """Each run's last line for every URL it wrote."""
+    w = Window.partitionBy("crawl_id", "url").orderBy(F.col("line_no").desc(), F.col("line_id").desc())
+    return good_lines.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def ordered_sources(cars: DataFrame, good_lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Records of every source with a sort key: the typed table first, then
     runs by start time, within a run by line number (then storage id)."""
@@ -104,6 +112,35 @@ def upsert_records(cars: DataFrame, good_lines: DataFrame, runs: DataFrame) -> D
     return latest_per_url(ordered_sources(cars, good_lines, runs))
 
 
+def refreshed_records(older: DataFrame, crawled: DataFrame, missing: DataFrame, stored_urls: DataFrame) -> DataFrame:
+    """One record per URL of the merged table and the stored pages, with its ``status``.
+
+    A record of the stored pages (``crawled``) replaces the older one whole and
+    is 'listed'. Other cars are 'gone', or 'unknown' if the page that listed
+    them may be missing: a missing listing page begins their URL, or their
+    site's seed page isn't stored.
+    """
+    listed = crawled.dropDuplicates(["url"])
+    left = older.select(*RECORD_COLUMNS).join(listed.select("url"), "url", "left_anti")
+    parts = F.split("url", "/")
+    above = F.transform(
+        F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.lit("/"))
+    )
+    absent = missing.where("kind = 'listing'").select(F.col("missing_url").alias("_above"))
+    unsure = (
+        left.where(F.size(parts) > 1).select("url", F.explode(above).alias("_above"))
+        .join(absent, "_above", "left_semi").select("url", F.lit(True).alias("_unsure")).distinct()
+    )
+    root = site_root(F.col("url"))
+    seeds = stored_urls.where(F.col("url") == F.concat(root, F.lit(SEED_PATH)))
+    seeds = seeds.select(root.alias("_root"), F.lit(True).alias("_seeded")).distinct()
+    rest = left.join(unsure, "url", "left").withColumn("_root", root).join(seeds, "_root", "left")
+    status = F.when(F.col("_unsure").isNotNull() | F.col("_seeded").isNull(), "unknown").otherwise("gone")
+    return listed.select(*RECORD_COLUMNS, F.lit("listed").alias("status")).unionByName(
+        rest.select(*RECORD_COLUMNS, status.alias("status"))
+    )
+
+
 def _run_versions(runs: DataFrame, good_lines: DataFrame) -> DataFrame:
     """Runs of each site that wrote records, numbered 1.. by start time (0 is
     the typed table). Stopped runs are skipped, and so are runs without any
@@ -127,9 +164,7 @@ def record_changes(cars: DataFrame, good_lines: DataFrame, runs: DataFrame) -> D
     v0 = distinct_records(cars).select(
         site_root(F.col("url")).alias("root"), F.lit(0).alias("version"), F.lit(None).cast("long").alias("crawl_id"), *RECORD_COLUMNS
     )
-    w = Window.partitionBy("crawl_id", "url").orderBy(F.col("line_no").desc(), F.col("line_id").desc())
-    last_lines = good_lines.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    vn = last_lines.join(versions, "crawl_id").select("root", "version", "crawl_id", *RECORD_COLUMNS)
+    vn = last_line_per_run(good_lines).join(versions, "crawl_id").select("root", "version", "crawl_id", *RECORD_COLUMNS)
     allv = v0.unionByName(vn)
     compare = [c for c in RECORD_COLUMNS if c != "url"]
     older = allv.select(
@@ -189,10 +224,8 @@ def engine_history(cars: DataFrame, good_lines: DataFrame, runs: DataFrame) -> D
         "rating",
         "fuel_reports_count",
     )
-    w = Window.partitionBy("crawl_id", "url").orderBy(F.col("line_no").desc(), F.col("line_id").desc())
-    last = good_lines.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     started = runs.select("crawl_id", "started_at")
-    later = last.join(started, "crawl_id", "left").select(
+    later = last_line_per_run(good_lines).join(started, "crawl_id", "left").select(
         "url", "crawl_id", "started_at", "rating_count", "rating", "fuel_reports_count"
     )
     hist = base.unionByName(later)

@@ -14,5 +14,5 @@ FROM sources
 QUALIFY row_number() OVER (
     PARTITION BY url
     ORDER BY src DESC, started DESC NULLS LAST, source_crawl_id DESC NULLS LAST,
-        line_no DESC NULLS LAST, line_id DESC NULLS LAST, name ASC NULLS FIRST, doors ASC NULLS FIRST, seats ASC NULLS FIRST, length ASC NULLS FIRST, width ASC NULLS FIRST, height ASC NULLS FIRST, trunk ASC NULLS FIRST, year_from ASC NULLS FIRST, year_to ASC NULLS FIRST, cc ASC NULLS FIRST, fuel ASC NULLS FIRST, hp ASC NULLS FIRST, vmax ASC NULLS FIRST, acc ASC NULLS FIRST, weight ASC NULLS FIRST, fuel_reports_count ASC NULLS FIRST, fuel_avg ASC NULLS FIRST, lpg_fuel_avg ASC NULLS FIRST, lpg_reports_count ASC NULLS FIRST, rating_count ASC NULLS FIRST, rating ASC NULLS FIRST
+        line_no DESC NULLS LAST, line_id DESC NULLS LAST, name DESC NULLS LAST, doors DESC NULLS LAST, seats DESC NULLS LAST, length DESC NULLS LAST, width DESC NULLS LAST, height DESC NULLS LAST, trunk DESC NULLS LAST, year_from DESC NULLS LAST, year_to DESC NULLS LAST, cc DESC NULLS LAST, fuel DESC NULLS LAST, hp DESC NULLS LAST, vmax DESC NULLS LAST, acc DESC NULLS LAST, weight DESC NULLS LAST, fuel_reports_count DESC NULLS LAST, fuel_avg DESC NULLS LAST, lpg_fuel_avg DESC NULLS LAST, lpg_reports_count DESC NULLS LAST, rating_count DESC NULLS LAST, rating DESC NULLS LAST
 ) = 1

@@ -60,7 +60,8 @@ def crawl_to_jsonl(pages: DataFrame, out: str, on_error: str = "null") -> DataFr
 
 
 def pages_to_report(
-    spark: SparkSession, pages: DataFrame, workdir: str, on_error: str = "null", k: int = presets.TOP_K
+    spark: SparkSession, pages: DataFrame, workdir: str, on_error: str = "null",
+    ranking: presets.Ranking = presets.CATALOGUE_RANKING,
 ) -> PipelineOutput:
     """Walk, extract, write JSON Lines, convert to Parquet, rank.
 
@@ -82,4 +83,4 @@ def pages_to_report(
     )
     typed.write.mode("errorifexists").parquet(parquet_path)
     cars = spark.read.schema(RECORD_SCHEMA).parquet(parquet_path)
-    return PipelineOutput(jsonl_path, parquet_path, f"{workdir}/missing_pages", ranked_shortlist(cars, k))
+    return PipelineOutput(jsonl_path, parquet_path, f"{workdir}/missing_pages", ranked_shortlist(cars, ranking))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from specrank import presets
 from specrank.functions.cleaning import site_root
 from specrank.functions.formatting import format_score, value_with_count
-from specrank.operators.filters import shortlist
+from specrank.operators.filters import ranking_conditions, shortlist
 from specrank.operators.ranking import (
     criterion_scores,
     number_top_rows,
@@ -50,14 +50,21 @@ def report(numbered: DataFrame, extra: list[str] | None = None) -> DataFrame:
     )
 
 
-def scored_shortlist(cars: DataFrame) -> DataFrame:
-    """Shortlisted rows with the ten criterion scores and the weighted score."""
-    return weighted_score(criterion_scores(shortlist(cars)))
+def scored_shortlist(cars: DataFrame, ranking: presets.Ranking = presets.CATALOGUE_RANKING) -> DataFrame:
+    """Rows that pass the ranking's conditions, with criterion scores and weighted score."""
+    kept = shortlist(cars, ranking_conditions(ranking))
+    return weighted_score(criterion_scores(kept, ranking.criteria), ranking.terms)
 
 
-def ranked_shortlist(cars: DataFrame, k: int = presets.TOP_K) -> DataFrame:
-    """The best ``k`` shortlisted cars as a numbered 16-column report."""
-    return report(number_top_rows(top_k(scored_shortlist(cars), k))).orderBy("no")
+def ranked_shortlist(
+    cars: DataFrame, ranking: presets.Ranking = presets.CATALOGUE_RANKING, extra: list[str] | None = None
+) -> DataFrame:
+    """The best cars of a ranking as a numbered 16-column report.
+
+    Pass your own ``presets.Ranking`` for other conditions, criteria, weights
+    or length; ``extra`` columns (such as ``url``) come first.
+    """
+    return report(number_top_rows(top_k(scored_shortlist(cars, ranking), ranking.top_k)), extra).orderBy("no")
 
 
 def full_ranking(cars: DataFrame) -> DataFrame:

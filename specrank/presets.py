@@ -7,7 +7,7 @@ the same operators.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Name terms that exclude a car (case-sensitive substrings): three models
 # and five body styles.
@@ -93,8 +93,68 @@ CRITERIA: tuple[Criterion, ...] = (
     Criterion("year_from", False, "standard"),
 )
 
+
+
+@dataclass(frozen=True)
+class Term:
+    """One addend of the score: ``weight`` times a criterion's score, and times
+    the score of ``multiplier`` (a sample-size criterion) where one is given."""
+
+    name: str
+    column: str
+    weight: float = 1.0
+    multiplier: str | None = None
+
+
+# The seven weighted terms, in the order they are added. vmax does not count.
+SCORE_TERMS: tuple[Term, ...] = (
+    Term("year_from_term", "year_from"),
+    Term("weight_term", "weight"),
+    Term("acc_term", "acc"),
+    Term("cc_term", "cc"),
+    Term("fuel_term", "fuel_avg", 3.0, "fuel_reports_count"),
+    Term("trunk_term", "trunk"),
+    Term("rating_term", "rating", 3.5, "rating_count"),
+)
+
 TOP_K = 100
 
+
+@dataclass(frozen=True)
+class Ranking:
+    """All that a ranking asks for; the defaults are the catalogue's shortlist.
+
+    Cars must pass every condition (a null fails), are scored against each
+    other on ``criteria`` and ordered by the sum of ``terms``; a report shows
+    the best ``top_k``.
+    """
+
+    excluded_names: tuple[str, ...] = EXCLUDED_NAME_TERMS
+    equals: tuple[tuple[str, object], ...] = EQUALS
+    bounds: tuple[tuple[str, str, object], ...] = BOUNDS
+    not_null: tuple[str, ...] = NOT_NULL
+    criteria: tuple[Criterion, ...] = CRITERIA
+    terms: tuple[Term, ...] = SCORE_TERMS
+    top_k: int = TOP_K
+
+
+CATALOGUE_RANKING = Ranking()
+
+# Roomy, frugal and recent diesels: newer cars score higher.
+ROOMY_DIESELS = Ranking(
+    excluded_names=(),
+    equals=(("fuel", "diesel"),),
+    bounds=(("seats", ">=", 5), ("rating_count", ">=", 5), ("fuel_reports_count", ">=", 5), ("trunk", ">=", 400)),
+    not_null=("fuel_avg", "rating", "year_from"),
+    criteria=tuple(replace(c, ascending=True) if c.column == "year_from" else c for c in CRITERIA),
+    terms=(
+        Term("fuel_term", "fuel_avg", 4.0, "fuel_reports_count"),
+        Term("rating_term", "rating", 2.0, "rating_count"),
+        Term("trunk_term", "trunk", 2.0),
+        Term("year_from_term", "year_from"),
+    ),
+)
+
 # --- catalogue page layout ------------------------------------------------
 
 # Classes of the divs whose anchors are catalogue links: the brand list on

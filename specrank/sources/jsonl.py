@@ -63,6 +63,19 @@ def read_jsonl_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def one_json_value(text: Column, kind: str) -> Column:
+    """The variant of a text that is exactly one JSON value, else null.
+
+    ``kind`` is how the value's type must begin, as Spark names it.
+    """
+    # In an array with an end mark, text that isn't whole JSON fails to parse, and
+    # the mark is the second element only if the text is one value.
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    value = F.variant_get(values, "$[0]", "variant")
+    single = F.try_variant_get(values, "$[1]", "string") == _END_MARK
+    return F.when(single & F.schema_of_variant(value).startswith(kind), value)
+
+
 def parse_record_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``corrupt`` and the 22 snake_case record fields parsed from a line.
 
@@ -75,16 +88,10 @@ def parse_record_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     parsed = F.from_json(
         text, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     )
-    # In an array with an end mark, text that isn't whole JSON fails to parse, and
-    # the mark is the second element only if the line is one value.
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    corrupt = (
-        values.isNull()
-        | ~F.coalesce(F.try_variant_get(values, "$[1]", "string") == _END_MARK, F.lit(False))
-        | ~F.coalesce(F.schema_of_variant(F.variant_get(values, "$[0]", "variant")).startswith("OBJECT<"), F.lit(False))
-    )
+    record = one_json_value(text, "OBJECT<")
+    corrupt = record.isNull()
     for name, kind in RECORD_FIELDS:
-        value = F.variant_get(values, f"$[0]['{json_key(name)}']", "variant")
+        value = F.variant_get(record, f"$['{json_key(name)}']", "variant")
         allowed = f"^(VOID|{_ALLOWED_TYPES[kind.simpleString()]})$"
         corrupt = corrupt | ~F.coalesce(F.schema_of_variant(value).rlike(allowed), F.lit(True))
     corrupt = F.coalesce(corrupt, F.lit(True))

@@ -21,17 +21,18 @@ from specrank.functions.cleaning import (
     FUEL_SEGMENT,
     RATING_SEGMENT,
     SPEC_SEGMENT,
+    parse_typed,
     site_path,
     site_root,
 )
-from specrank.operators.extract import parse_pages
+from specrank.operators.extract import is_spec_page, parse_pages
 from specrank.operators.links import catalog_walk, link_table
-from specrank.operators.records import fuel_fields, rating_fields, spec_fields
+from specrank.operators.records import fuel_cleaned_texts, rating_cleaned_texts, spec_columns
 from specrank.schema import FUEL_COLUMNS, RATING_COLUMNS, RECORD_COLUMNS, SPEC_COLUMNS
 from specrank.streaming.common import read_batches, run_available, write_batch_once
 
 _PARSED = ["links", "titles", "values", "rating_heading"]
-_KINDS = {"page": SPEC_SEGMENT, "fuel": FUEL_SEGMENT, "rating": RATING_SEGMENT}
+_KINDS = {"spec_page": SPEC_SEGMENT, "fuel_page": FUEL_SEGMENT, "rating_page": RATING_SEGMENT}
 
 
 def _spec_key(url: Column) -> Column:
@@ -60,30 +61,28 @@ def current_page_state(pages_stream: DataFrame) -> DataFrame:
     return parsed.withColumn("key", _spec_key(F.col("url"))).groupBy("key").agg(*aggs)
 
 
-def _pages_of(state: DataFrame, kind: str) -> DataFrame:
-    page = state.where(F.col(kind).isNotNull()).select(f"{kind}.*")
-    return page.withColumn("root", site_root(F.col("url"))).withColumn("path", site_path(F.col("url")))
+def _with_fields_of(state: DataFrame, kind: str, fields: dict[str, Column]) -> DataFrame:
+    """Add the typed ``fields`` of one page kind, computed from that page's columns."""
+    page = state.withColumns({c: F.col(kind)[c] for c in ("url", *_PARSED)})
+    page = page.withColumns({"path": site_path(F.col("url"))})
+    return page.withColumns(fields)
 
 
 def typed_state(state: DataFrame) -> DataFrame:
-    """Records and container links of the keys in ``state``.
+    """Records and container links of the keys in ``state``, in one projection.
 
     Columns: ``key``, ``has_spec``, ``links`` and the 22 record fields,
     typed leniently exactly as the batch extraction types them.
     """
-    spec = spec_fields(_pages_of(state, "page"), "null").withColumn("has_spec", F.lit(True))
-    fuel = fuel_fields(_pages_of(state, "fuel"), "null").select(*FUEL_COLUMNS, F.col("url").alias("key"))
-    rating = rating_fields(_pages_of(state, "rating"), "null").select(*RATING_COLUMNS, F.col("url").alias("key"))
-    keys = state.select("key", F.col("page.links").alias("links"))
-    rows = (
-        keys.join(spec.withColumnRenamed("url", "key"), "key", "left")
-        .join(fuel, "key", "left")
-        .join(rating, "key", "left")
-    )
+    spec = {"has_spec": F.coalesce(is_spec_page(), F.lit(False))}
+    spec |= {c: F.when(is_spec_page(), text) for c, text in spec_columns().items() if c != "url"}
+    fuel = {c: parse_typed(text, kind, "null") for c, (text, kind) in fuel_cleaned_texts().items()}
+    rating = {c: parse_typed(text, kind, "null") for c, (text, kind) in rating_cleaned_texts().items()}
+    rows = _with_fields_of(_with_fields_of(_with_fields_of(state, "spec_page", spec), "fuel_page", fuel), "rating_page", rating)
     return rows.select(
         "key",
-        F.coalesce("has_spec", F.lit(False)).alias("has_spec"),
-        "links",
+        "has_spec",
+        F.col("spec_page.links").alias("links"),
         F.col("key").alias("url"),
         *[c for c in SPEC_COLUMNS if c != "url"],
         *FUEL_COLUMNS,
