@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from specrank.llm import exact_dedup, jaccard_join, mixing, packing, toxicity
-from specrank.llm.common import read_table, stored
+from specrank.llm.common import read_table
+from specrank.session import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
