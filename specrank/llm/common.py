@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specrank.session import run_folder
-
 HELD_OUT_FOLDS = 5
 
 
@@ -15,17 +13,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared work folder and read it back.
-
-    This cuts lineage like a checkpoint does, survives lost executors, and
-    gives Spark the true size of the table when it plans the joins on it.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def whole_text(column: str = "text") -> Column:
     """The text with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

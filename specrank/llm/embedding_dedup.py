@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import stored
-from specrank.llm.graphs import components, in_tiles, local_roots, meetings
-from specrank.session import ship_package
+from specrank.llm.graphs import in_tiles, local_roots, meetings
+from specrank.operators.components import components
+from specrank.session import ship_package, stored
 
 MIN_COSINE = 0.98
 BLOCKS = 8

@@ -15,7 +15,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import stored, whole_text
+from specrank.llm.common import whole_text
+from specrank.session import stored
 
 # A chunk ends before white space followed by one of a few letters, once it has
 # 512 characters; text without such a place is cut after 4,096 characters.

@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import stored, whole_text
-from specrank.llm.graphs import components, in_tiles, local_roots, meetings
+from specrank.llm.common import whole_text
+from specrank.llm.graphs import in_tiles, local_roots, meetings
 from specrank.llm.words import STEP, scramble, shingle_set, word_hashes
-from specrank.session import ship_package
+from specrank.operators.components import components
+from specrank.session import ship_package, stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import stored, uniform, whole_text
+from specrank.llm.common import uniform, whole_text
+from specrank.session import stored
 
 DEFAULT_TEMPERATURE = 0.7
 

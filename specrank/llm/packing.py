@@ -25,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from specrank.llm.common import stored, whole_text
-from specrank.session import ship_package
+from specrank.llm.common import whole_text
+from specrank.session import ship_package, stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specrank.llm.boosting import Boosted, Combination, boost, calibrated_threshold
-from specrank.llm.common import stored, whole_text
+from specrank.llm.common import whole_text
+from specrank.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import is_held_out, stored, whole_text
+from specrank.llm.common import is_held_out, whole_text
 from specrank.llm.linear import sigmoid, standardise
-from specrank.session import ship_package
+from specrank.session import ship_package, stored
 
 # Most trusted positives, and most unlabelled documents, that the model learns from.
 MAX_POSITIVES = 10_000

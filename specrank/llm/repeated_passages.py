@@ -22,9 +22,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import stored, whole_text
+from specrank.llm.common import whole_text
 from specrank.llm.words import Words, rolling, split_words
-from specrank.session import ship_package
+from specrank.session import ship_package, stored
 
 WINDOW_WORDS = 20
 PHRASE_WORDS = 8

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import is_held_out, stored, whole_text
+from specrank.llm.common import is_held_out, whole_text
 from specrank.llm.linear import Logistic, fit_logistic
-from specrank.session import ship_package
+from specrank.session import ship_package, stored
 
 # Most labelled documents that the lexicon and the model are learned from.
 MAX_TRAINING_DOCUMENTS = 10_000
