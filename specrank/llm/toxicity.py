@@ -84,23 +84,27 @@ class FuzzyLexicon:
     def misspelled(self, word: str) -> str | None:
         """Walk the trie and the word's Levenshtein automaton for one edit together.
 
-        An automaton's state is the row of edit distances to the word's
-        prefixes; branches whose row holds no distance of one or less end.
+        An automaton's state is the number of letters read and of edits made.
+        After the one edit, the rest of the word must follow as it is.
         """
         size, known = len(word), self.halves
         if not any((word[:k], size, True) in known or (word[-k:], size, False) in known for k in self.half_lengths):
             return None
-        stack = [(self.root, tuple(range(len(word) + 1)), 0)]
-        while stack:
-            node, row, depth = stack.pop()
-            if node.entry and depth >= MIN_FUZZY_LENGTH and row[-1] <= 1:
+        states = [(self.root, 0, 0)]
+        while states:
+            node, read, edits = states.pop()
+            if read == size and node.entry and len(node.entry) >= MIN_FUZZY_LENGTH:
                 return node.entry
-            for c, child in node.children.items():
-                new = [row[0] + 1]
-                for i, w in enumerate(word):
-                    new.append(min(new[i] + 1, row[i + 1] + 1, row[i] + (w != c)))
-                if min(new) <= 1:
-                    stack.append((child, tuple(new), depth + 1))
+            if read < size:
+                if word[read] in node.children:
+                    states.append((node.children[word[read]], read + 1, edits))
+                if not edits:
+                    states.append((node, read + 1, 1))
+            if not edits:
+                for child in node.children.values():
+                    states.append((child, read, 1))
+                    if read < size:
+                        states.append((child, read + 1, 1))
         return None
 
 
@@ -137,12 +141,13 @@ def features(text: str, hits: Hits) -> list[float]:
             while i - at[first] > 50:
                 first += 1
             densest = max(densest, last - first + 1)
-        # Offsets are needed only here: a quotation mark or a reporting word nearby.
-        spots = [m.span() for m in WORD.finditer(lower)]
+        # A quotation mark or a reporting word nearby. Only texts with such marks
+        # need the words' offsets.
+        spots = [m.span() for m in WORD.finditer(lower)] if QUOTES.search(lower) else None
         for i in at:
             a, b = max(0, i - CONTEXT_WORDS), min(len(words), i + CONTEXT_WORDS + 1)
-            around = lower[spots[a][0] : spots[b - 1][1]]
-            quoted += bool(QUOTES.search(around)) or not REPORTING.isdisjoint(words[a:i])
+            marked = spots and QUOTES.search(lower, spots[a][0], spots[b - 1][1])
+            quoted += bool(marked) or not REPORTING.isdisjoint(words[a:i])
     abuse = entries - quoted
     rate = 1000 * entries / n
     return [
