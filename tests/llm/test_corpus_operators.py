@@ -238,6 +238,33 @@ def test_license_inheritance(spark):
     assert got == {1: "MIT", 2: "CC-BY-NC-4.0", 3: "CC-BY-NC-4.0", 4: "MIT", 5: "GPL-3.0", 6: None, 7: None}
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("Some words before. Copyright 2024 Example Ltd. Licensed under the Apache License, Version 2.0. More.", "Apache-2.0"),
+        ("<p>This page is licensed under <a href='x'>CC BY 4.0</a>, its pictures are not.</p>", "CC-BY-4.0"),
+        ("The tool is distributed under the terms of\nthe GPLv3; see below.", "GPL-3.0"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+         "associated documentation files (the \"Software\"), to deal\nin the Software without restriction", "MIT"),
+        ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted "
+         "provided that the following conditions\n# are met:\n# 1. Redistributions of", "BSD-3-Clause"),
+        ("This is not licensed under the MIT License.", None),
+        ("We compare the MIT License with the GPL.", None),
+        ("Licensed under the Apache License, Version 1.1.", None),
+    ],
+)
+def test_license_notice_in_running_text(text, expected):
+    found = licenses.notice(text, licenses.Templates(licenses.TEMPLATES), licenses.MIN_COSINE)
+    assert (found and found["license"]) == expected
+
+
+def test_license_file_with_only_a_title(spark):
+    made = [(1, "h.example/a/LICENSE", "MIT License\n\nCopyright 2024"), (2, "h.example/a/b.html", "MIT License")]
+    files = spark.createDataFrame(made, "page_id long, url string, html string")
+    got = {r["page_id"]: r["inherited_from"] for r in licenses.scan_licenses(files, "page_id", "url", "html").collect()}
+    assert got == {1: None, 2: "h.example/a/"}
+
+
 def test_fuzzy_lexicon_is_one_edit():
     lexicon = toxicity.FuzzyLexicon(["rascal"])
     assert lexicon.exact("rascals") == "rascal"
