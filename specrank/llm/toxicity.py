@@ -1,7 +1,8 @@
 """Score toxicity with a fuzzy lexicon and the context of its hits.
 
 A lexicon of words and stems is learned from labelled documents. Levenshtein
-automata run over the lexicon's trie also catch misspelled entries. Each hit
+automata run over the lexicon's trie also catch misspelled entries, save for
+ordinary words that merely resemble one. Each hit
 is weighed by its surroundings, so that quoted or reported words count apart
 from abuse, and a logistic model turns the document's hits into a score.
 """
@@ -52,24 +53,22 @@ class Node:
 
 
 class FuzzyLexicon:
-    """Finds the entry a word starts with, or one that it misspells by one edit."""
+    """Finds the entry a word starts with, as it is or misspelled by one edit."""
 
     def __init__(self, entries: list[str]):
         self.root = Node()
-        self.halves: set[tuple[str, int, bool]] = set()
-        self.half_lengths: set[int] = set()
+        self.halves: set[tuple[int, str]] = set()
         for e in entries:
             node = self.root
             for c in e:
                 node = node.children.setdefault(c, Node())
             node.entry = e
-            # One edit leaves the first or the last half of a word as it is, and
-            # changes its length by one at most.
+            # One edit leaves the first or the last half of an entry as it is, and
+            # moves the last one by one letter at most.
             if len(e) >= MIN_FUZZY_LENGTH:
                 k = len(e) // 2
-                for n in (len(e) - 1, len(e), len(e) + 1):
-                    self.halves |= {(e[:k], n, True), (e[k:], n, False)}
-                self.half_lengths |= {k, len(e) - k}
+                self.halves |= {(0, e[:k]), (k - 1, e[k:]), (k, e[k:]), (k + 1, e[k:])}
+        self.places = sorted({(at, at + len(half)) for at, half in self.halves})
 
     def exact(self, word: str) -> str | None:
         node = self.root
@@ -85,15 +84,17 @@ class FuzzyLexicon:
         """Walk the trie and the word's Levenshtein automaton for one edit together.
 
         An automaton's state is the number of letters read and of edits made.
-        After the one edit, the rest of the word must follow as it is.
+        After the one edit, the rest of the entry must follow as it is; any
+        ending may follow the entry. With an ending, another first letter makes
+        another word.
         """
         size, known = len(word), self.halves
-        if not any((word[:k], size, True) in known or (word[-k:], size, False) in known for k in self.half_lengths):
+        if not any((a, word[a:b]) in known for a, b in self.places):
             return None
         states = [(self.root, 0, 0)]
         while states:
             node, read, edits = states.pop()
-            if read == size and node.entry and len(node.entry) >= MIN_FUZZY_LENGTH:
+            if node.entry and len(node.entry) >= MIN_FUZZY_LENGTH and (read == size or word[0] == node.entry[0]):
                 return node.entry
             if read < size:
                 if word[read] in node.children:
@@ -109,21 +110,24 @@ class FuzzyLexicon:
 
 
 class Hits(dict):
-    """Word to 0 (no hit), 1 (misspelled entry) or 2 (entry); remembers common words."""
+    """Word to whether it is an entry, misspelled or not; remembers common words.
 
-    def __init__(self, lexicon: FuzzyLexicon):
+    ``ordinary`` words resemble an entry but are no misspellings of it.
+    """
+
+    def __init__(self, lexicon: FuzzyLexicon, ordinary: frozenset[str] = frozenset()):
         super().__init__()
-        self.lexicon = lexicon
+        self.lexicon, self.ordinary = lexicon, ordinary
 
-    def __missing__(self, word: str) -> int:
-        hit = 2 if self.lexicon.exact(word) else 1 if self.lexicon.misspelled(word) else 0
+    def __missing__(self, word: str) -> bool:
+        hit = bool(self.lexicon.exact(word) or (word not in self.ordinary and self.lexicon.misspelled(word)))
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = hit
         return hit
 
 
-N_FEATURES = 11
+N_FEATURES = 10
 
 
 def features(text: str, hits: Hits) -> list[float]:
@@ -131,11 +135,11 @@ def features(text: str, hits: Hits) -> list[float]:
     lower = text.lower()
     words = WORD.findall(lower)
     found = list(map(hits.__getitem__, words))
-    entries, near = found.count(2), found.count(1)
+    entries = found.count(True)
     n = max(1, len(words))
     quoted = densest = 0
     if entries:
-        at = [i for i, f in enumerate(found) if f == 2]
+        at = [i for i, f in enumerate(found) if f]
         first = 0
         for last, i in enumerate(at):
             while i - at[first] > 50:
@@ -153,7 +157,7 @@ def features(text: str, hits: Hits) -> list[float]:
     return [
         float(entries > 0), float(entries > 1), float(entries > 2), math.log1p(entries),
         math.log1p(rate), float(rate > 2), float(rate > 6), math.log1p(densest),
-        math.log1p(max(0, abuse)), math.log1p(1000 * near / n), math.log1p(quoted),
+        math.log1p(max(0, abuse)), math.log1p(quoted),
     ]
 
 
@@ -237,9 +241,37 @@ def learn_lexicon(training: DataFrame) -> list[str]:
     return entries
 
 
+def learn_ordinary(training: DataFrame, entries: list[str]) -> frozenset[str]:
+    """Words that resemble an entry but are no commoner in toxic documents than in others."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, near = FuzzyLexicon(entries), {}
+        for b in batches:
+            found: list[tuple[str, int]] = [("", label) for label in b.column("label").to_pylist()]
+            for text, label in zip(b.column("text").to_pylist(), b.column("label").to_pylist(), strict=True):
+                for w in set(WORD.findall(text.lower())):
+                    if w not in near:
+                        near[w] = not lexicon.exact(w) and lexicon.misspelled(w) is not None
+                    if near[w]:
+                        found.append((w, label))
+            words, labels = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.string()), pa.array(labels, pa.int32())], ["word", "label"]
+            )
+
+    # The empty word stands for all documents.
+    counts = training.select("text", "label").mapInArrow(read, "word string, label int").groupBy("word")
+    documents = {r["word"]: (r["n"] - r["toxic"], r["toxic"]) for r in counts.agg(
+        F.count("*").alias("n"), F.sum("label").alias("toxic")
+    ).collect()}
+    others, toxic = documents.pop("", (0, 0))
+    return frozenset(w for w, (k0, k1) in documents.items() if k0 * toxic >= k1 * others)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     entries: list[str]
+    ordinary: frozenset[str]
     logistic: Logistic
 
 
@@ -248,9 +280,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     ship_package(docs.sparkSession)
     training = stored(training_documents(docs, labels, "toxic"), "toxicity-training")
     entries = learn_lexicon(training)
+    ordinary = learn_ordinary(training, entries)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = Hits(FuzzyLexicon(entries))
+        hits = Hits(FuzzyLexicon(entries), ordinary)
         for b in batches:
             rows = [features(t, hits) for t in b.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -259,7 +292,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     rows = training.select("text", "label").mapInArrow(read, "x array<double>, label int").collect()
     x = np.array([r["x"] for r in rows], dtype=float).reshape(len(rows), N_FEATURES)
-    return ToxicityModel(entries, fit_logistic(x, np.array([r["label"] for r in rows], dtype=float)))
+    return ToxicityModel(entries, ordinary, fit_logistic(x, np.array([r["label"] for r in rows], dtype=float)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -268,7 +301,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = Hits(FuzzyLexicon(model.entries))
+        hits = Hits(FuzzyLexicon(model.entries), model.ordinary)
         for b in batches:
             x = [features(t, hits) for t in b.column("text").to_pylist()]
             scores = model.logistic.probability(np.array(x, dtype=float).reshape(len(x), N_FEATURES))

@@ -273,6 +273,14 @@ def test_fuzzy_lexicon_is_one_edit():
     assert not any(map(lexicon.misspelled, ("rscl", "razcan", "pascals", "tall")))
 
 
+def test_misspelled_stem_with_an_ending_counts_like_the_entry():
+    hits = toxicity.Hits(toxicity.FuzzyLexicon(["rascal"]), frozenset(["rascaux"]))
+    assert all(hits[w] for w in ("rascally", "razcally", "rasclly", "rasccals"))
+    assert not hits["rascaux"]
+    text = 'You {0}, such {0}s are out! They said "{0}ly" once.'
+    assert toxicity.features(text.format("razcal"), hits) == toxicity.features(text.format("rascal"), hits)
+
+
 @pytest.mark.parametrize("model, label, least", [(toxicity, "toxic", 0.95), (quality, "quality", 0.95)])
 def test_held_out_accuracy(spark, sf01, model, label, least):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
