@@ -26,7 +26,6 @@ from specrank.session import ship_package, stored
 
 # Most labelled documents that the lexicon and the model are learned from.
 MAX_TRAINING_DOCUMENTS = 10_000
-MAX_ENTRIES = 200
 STEM_LENGTHS = range(3, 13)
 # An entry must be this much commoner in toxic text, in at least so many documents.
 MIN_RATIO, MIN_DOCUMENTS = 6.0, 3
@@ -206,7 +205,8 @@ def learn_lexicon(training: DataFrame) -> list[str]:
     """Words and stems that are typical of toxic documents, strongest first.
 
     Of entries that begin with one another, the one with the strongest evidence
-    stays, and of equally strong ones the longest.
+    stays, and of equally strong ones the longest. The training documents bound
+    their number.
     """
     counts = training.select("text", "label").mapInArrow(
         _stem_counts, "stem string, other long, toxic long, documents long"
@@ -230,15 +230,17 @@ def learn_lexicon(training: DataFrame) -> list[str]:
         .withColumn("evidence", F.round(evidence, 6))
         .where((ratio >= MIN_RATIO) & (F.col("evidence") >= MIN_EVIDENCE))
         .orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem")
-        .limit(20 * MAX_ENTRIES)
         .collect()
     )
-    entries: list[str] = []
+    entries: dict[str, None] = {}
+    beginnings: set[str] = set()
     for r in strongest:
         s = r["stem"]
-        if len(entries) < MAX_ENTRIES and not any(s.startswith(e) or e.startswith(s) for e in entries):
-            entries.append(s)
-    return entries
+        parts = [s[:k] for k in range(1, len(s) + 1)]
+        if s not in beginnings and entries.keys().isdisjoint(parts):
+            entries[s] = None
+            beginnings.update(parts)
+    return list(entries)
 
 
 def learn_ordinary(training: DataFrame, entries: list[str]) -> frozenset[str]:

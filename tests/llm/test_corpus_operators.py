@@ -281,6 +281,13 @@ def test_misspelled_stem_with_an_ending_counts_like_the_entry():
     assert toxicity.features(text.format("razcal"), hits) == toxicity.features(text.format("rascal"), hits)
 
 
+def test_lexicon_holds_all_typical_words(spark):
+    # Made-up words, no two of which begin with the same three letters.
+    typical = [f"{a}{b}{c}uvo" for a in "bdfgklm" for b in "aeiouy" for c in "nprstxz"]
+    rows = [(" ".join(typical), 1), (" ".join(VOCABULARY), 0)] * 20
+    assert set(toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))) == set(typical)
+
+
 @pytest.mark.parametrize("model, label, least", [(toxicity, "toxic", 0.95), (quality, "quality", 0.95)])
 def test_held_out_accuracy(spark, sf01, model, label, least):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
