@@ -10,6 +10,7 @@ Candidates are then joined exactly on their full shingle sets.
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Iterator
 
@@ -29,6 +30,8 @@ MIN_SIMILARITY = 0.8
 TARGET_RECALL = 0.995
 PATH_LENGTH = 6
 TOKENS = 96
+# More leaves than this for each text would be too many to store.
+MOST_RUNS = 100_000
 # Sketches err by 0.04 at the threshold; candidates may look this much less alike.
 SKETCH_MARGIN = 0.2
 TILE_ROWS = 1_000
@@ -38,9 +41,19 @@ MULTIPLIERS = scramble(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def runs_needed(similarity: float, recall: float) -> int:
-    """Runs after which a pair at ``similarity`` has met with probability ``recall``."""
-    together = similarity**PATH_LENGTH
-    return math.ceil(math.log(1 - recall) / math.log(1 - together)) if together < 1 else 1
+    """Runs after which a pair at ``similarity`` has met with probability ``recall``.
+
+    All runs pick from the same sampled tokens, so how many of these the pair
+    shares decides its chance in every run.
+    """
+    shared = np.arange(TOKENS + 1)
+    chance = np.array([math.comb(TOKENS, k) * similarity**k * (1 - similarity) ** (TOKENS - k) for k in shared.tolist()])
+    apart = 1 - (shared / TOKENS) ** PATH_LENGTH
+    runs = range(1, MOST_RUNS + 1)
+    found = bisect.bisect_left(runs, True, key=lambda n: bool(chance @ apart**n <= 1 - recall))
+    if found == len(runs):
+        raise ValueError(f"a recall of {recall} at similarity {similarity} takes more than {MOST_RUNS} runs")
+    return runs[found]
 
 
 def sampled_tokens(sets: list[np.ndarray]) -> np.ndarray:

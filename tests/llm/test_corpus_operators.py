@@ -108,6 +108,22 @@ def test_jaccard_join_over_many_tiles(docs, monkeypatch):
     assert sorted(map(tuple, jaccard_join.jaccard_join(docs).collect())) == whole
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.82])
+def test_isolated_pairs_meet_with_the_target_recall(similarity):
+    rng = np.random.default_rng(7)
+    # Two sets of 900 with 800 in common are alike by 0.8.
+    common = round(1800 * similarity / (1 + similarity))
+    pairs = 10_000
+    tokens = []
+    for _ in range(pairs):
+        both, *own = np.split(rng.integers(0, 2**63, 1800 - common, dtype=np.uint64), [common, 900])
+        tokens.append(jaccard_join.sampled_tokens([np.concatenate([both, x]) for x in own]))
+    left, right = (np.stack([t[k] for t in tokens]) for k in (0, 1))
+    runs = jaccard_join.runs_needed(jaccard_join.MIN_SIMILARITY, jaccard_join.TARGET_RECALL)
+    met = (jaccard_join.paths(left, runs) == jaccard_join.paths(right, runs)).any(axis=1)
+    assert met.mean() >= jaccard_join.TARGET_RECALL - 0.001
+
+
 def test_repeated_passages(docs, rows, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD_CHARACTERS", 20_000)
     seen, expected = set(), {}
