@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specrank.session import stored
+
 HELD_OUT_FOLDS = 5
 
 
@@ -13,6 +15,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a stored key of their own, and that column's name.
+
+    Ids may be null, repeated or shared by different texts; keys are not.
+    """
+    key = "_row"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
+
+
 def whole_text(column: str = "text") -> Column:
     """The text with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import whole_text
+from specrank.llm.common import whole_text, with_row_keys
 from specrank.session import stored
 
 # A chunk ends before white space followed by one of a few letters, once it has
@@ -86,6 +86,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that ``exact_duplicates`` keeps, with all their columns."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(stored(dropped, "dropped-copies"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of equal texts, with all its columns.
+
+    The row with the largest id stays, and one of them where that id is repeated.
+    """
+    rows, key = with_row_keys(docs)
+    marked = exact_duplicates(rows.select(F.struct("doc_id", key).alias("doc_id"), "text"))
+    dropped = stored(marked.where("not kept").select(F.col("doc_id")[key].alias(key)), "dropped-copies")
+    return rows.join(dropped, key, "left_anti").select(docs.columns)

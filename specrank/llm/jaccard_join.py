@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import whole_text
+from specrank.llm.common import whole_text, with_row_keys
 from specrank.llm.graphs import in_tiles, local_roots, meetings
 from specrank.llm.words import STEP, scramble, shingle_set, word_hashes
 from specrank.operators.components import components
@@ -242,6 +242,15 @@ def jaccard_join(
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
-    """The documents that ``jaccard_join`` keeps, with all their columns."""
-    dropped = stored(jaccard_join(docs).where("not kept").select("doc_id"), "dropped-near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each class that ``jaccard_join`` finds, with all its columns.
+
+    The row with the smallest id stays, and one of them where that id is
+    repeated. Rows without an id stay only where no other has one.
+    """
+    rows, key = with_row_keys(docs)
+    classes = jaccard_join(rows.select(F.col(key).alias("doc_id"), "text")).where("n_links > 0")
+    linked = stored(classes.select(F.col("doc_id").alias(key), "class_id"), "linked-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)
+    kept = linked.join(rows.select("doc_id", key), key).groupBy("class_id").agg(F.min(order)[key].alias(key))
+    dropped = stored(linked.select(key).join(kept, key, "left_anti"), "dropped-near-copies")
+    return rows.join(dropped, key, "left_anti").select(docs.columns)

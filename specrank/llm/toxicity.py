@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import is_held_out, whole_text
+from specrank.llm.common import is_held_out, whole_text, with_row_keys
 from specrank.llm.linear import Logistic, fit_logistic
 from specrank.session import ship_package, stored
 
@@ -314,7 +314,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents scored below ``threshold``, with all their columns."""
-    scores = score_toxicity(docs, fit(docs, labels))
-    rejected = stored(scores.where(F.col("score") >= threshold).select("doc_id"), "toxic-ids")
-    return docs.join(rejected.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows whose texts score below ``threshold``, with all their columns."""
+    rows, key = with_row_keys(docs)
+    scores = score_toxicity(rows.select(F.col(key).alias("doc_id"), "text"), fit(rows, labels))
+    rejected = stored(scores.where(F.col("score") >= threshold).select(F.col("doc_id").alias(key)), "toxic-rows")
+    return rows.join(rejected, key, "left_anti").select(docs.columns)

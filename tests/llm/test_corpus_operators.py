@@ -124,6 +124,26 @@ def test_isolated_pairs_meet_with_the_target_recall(similarity):
     assert met.mean() >= jaccard_join.TARGET_RECALL - 0.001
 
 
+def test_copies_are_dropped_by_row(spark):
+    a, b, c = (" ".join(_words(40)) for _ in range(3))
+    # An id repeated with its text, one that stands on two texts, and rows without an id.
+    made = [(1, a), (1, a), (2, b), (2, a), (None, a), (None, c), (3, c), (4, None)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    rest = [(2, b), (3, c), (4, None)]
+    assert Counter(map(tuple, exact_dedup.without_duplicates(docs).collect())) == Counter([(2, a), *rest])
+    assert Counter(map(tuple, jaccard_join.one_of_each_class(docs).collect())) == Counter([(1, a), *rest])
+
+
+def test_toxic_texts_are_dropped_by_row(spark):
+    clean, toxic = " ".join(VOCABULARY[:50]), " ".join([*VOCABULARY[:50], *["rascal"] * 3])
+    made = [(i, toxic if i % 2 else clean) for i in range(100)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in made], "doc_id long, toxic int")
+    # One id stands on both texts, and both also come without an id.
+    made += [(200, clean), (200, toxic), (None, clean), (None, toxic)]
+    left = toxicity.without_toxic(spark.createDataFrame(made, "doc_id long, text string"), labels)
+    assert Counter(map(tuple, left.collect())) == Counter(r for r in made if r[1] == clean)
+
+
 def test_repeated_passages(docs, rows, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD_CHARACTERS", 20_000)
     seen, expected = set(), {}
