@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specrank.sources.jsonl import one_json_value
+from specrank.sources.jsonl import one_json_object
 from specrank.sources.versioned import write_version
 
 CORRUPT_FIELD = "_corrupt_record"
 
 
+def last_values(record: Column) -> Column:
+    """The object's entries, of a repeated key only the last one."""
+    entries = F.map_entries(record)
+    last = F.filter(
+        entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"])
+    )
+    repeats = F.size(F.array_distinct(F.map_keys(record))) < F.size(record)
+    return F.when(repeats, last).otherwise(entries)
+
+
 def infer_json_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``field``, ``type``, ``lines`` and ``nulls`` of every top-level key.
 
@@ -18,11 +28,9 @@ def infer_json_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
     or object if all are such, string otherwise. Lines that aren't exactly one
     JSON object are counted in a row named ``_corrupt_record``.
     """
-    spark = lines.sparkSession
-    parsed = lines.select(one_json_value(F.col(line_col), "OBJECT<").alias("record"))
-    pairs = parsed.where("record is not null").lateralJoin(spark.tvf.variant_explode(F.col("record").outer()))
-    kind = F.schema_of_variant("value")
-    kinds = pairs.select(F.col("key").alias("field"), kind.alias("kind"))
+    parsed = lines.select(one_json_object(F.col(line_col)).alias("record"))
+    pairs = parsed.where("record is not null").select(F.explode(last_values(F.col("record"))).alias("pair"))
+    kinds = pairs.select(F.col("pair.key").alias("field"), F.schema_of_variant("pair.value").alias("kind"))
     of_type = {
         "bigint": F.col("kind") == "BIGINT",
         "double": F.col("kind").rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"),
@@ -61,7 +69,6 @@ def write_with_schema(lines: DataFrame, fields: DataFrame, table: str, line_col:
         taken.add(name.lower())
         kind = r["type"] if r["type"] in ("bigint", "double", "boolean") else "string"
         columns.append(F.try_element_at(values, F.lit(r["field"])).try_cast(kind).alias(name))
-    readable = lines.where(one_json_value(F.col(line_col), "OBJECT<").isNotNull())
-    return write_version(
-        readable.select(F.from_json(line_col, "map<string,string>").alias("values")).select(*columns), table
-    )
+    readable = lines.where(one_json_object(F.col(line_col)).isNotNull())
+    texts = F.map_from_entries(last_values(F.from_json(line_col, "map<string,string>")))
+    return write_version(readable.select(texts.alias("values")).select(*columns), table)

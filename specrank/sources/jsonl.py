@@ -18,9 +18,9 @@ from specrank.sources.versioned import current_path, current_version, write_vers
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(JSON_RECORD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 
-_END_MARK = "end of this line"
 # Types, as Spark names them, that the values of each kind of field may have.
 _ALLOWED_TYPES = {"string": "STRING", "bigint": "BIGINT", "double": "BIGINT|DOUBLE|DECIMAL.*"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def to_json_columns(records: DataFrame) -> DataFrame:
@@ -63,17 +63,23 @@ def read_jsonl_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def one_json_value(text: Column, kind: str) -> Column:
-    """The variant of a text that is exactly one JSON value, else null.
+def one_json_object(text: Column) -> Column:
+    """The keys and values of a text that is exactly one JSON object, else null.
 
-    ``kind`` is how the value's type must begin, as Spark names it.
+    A map of variants. A key that the object repeats is in it several times, in
+    the order written. Only a value that repeats a key inside itself isn't read.
     """
-    # In an array with an end mark, text that isn't whole JSON fails to parse, and
-    # the mark is the second element only if the text is one value.
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    value = F.variant_get(values, "$[0]", "variant")
-    single = F.try_variant_get(values, "$[1]", "string") == _END_MARK
-    return F.when(single & F.schema_of_variant(value).startswith(kind), value)
+    # The text is read as the first of two objects. The second holds the text's own
+    # hash, so it is where it belongs only if the text is one object and nothing else.
+    mark = F.xxhash64(text).cast("string")
+    both = F.concat(F.lit("["), text, F.lit(',{"end":'), mark, F.lit("}]"))
+    objects = F.from_json(both, "array<map<string,variant>>", _STRICT_JSON)
+
+    def first_of_two(found: Column) -> Column:
+        end = F.variant_get(F.try_element_at(F.get(found, 1), F.lit("end")), "$", "string")
+        return F.when((F.size(found) == 2) & (end == mark), F.get(found, 0))
+
+    return F.get(F.transform(F.array(objects), first_of_two), 0)
 
 
 def parse_record_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -81,21 +87,28 @@ def parse_record_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     A line is well-formed when it is exactly one JSON object whose known
     keys hold values of their declared types (or null); missing keys give
-    nulls and unknown keys are ignored. All fields are null on a corrupt
-    line.
+    nulls and unknown keys are ignored. Of a repeated key the last value
+    counts. All fields are null on a corrupt line.
     """
     text = F.col(line_col)
     parsed = F.from_json(
         text, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     )
-    record = one_json_value(text, "OBJECT<")
-    corrupt = record.isNull()
-    for name, kind in RECORD_FIELDS:
-        value = F.variant_get(record, f"$['{json_key(name)}']", "variant")
-        allowed = f"^(VOID|{_ALLOWED_TYPES[kind.simpleString()]})$"
-        corrupt = corrupt | ~F.coalesce(F.schema_of_variant(value).rlike(allowed), F.lit(True))
-    corrupt = F.coalesce(corrupt, F.lit(True))
-    with_parsed = lines.withColumn("_j", parsed).withColumn("corrupt", corrupt)
+
+    def as_declared(entry: Column) -> Column:
+        fits = F.lit(True)
+        for kind, allowed in _ALLOWED_TYPES.items():
+            keys = [json_key(n) for n, t in RECORD_FIELDS if t.simpleString() == kind]
+            found = F.schema_of_variant(entry["value"]).rlike(f"^(VOID|{allowed})$")
+            fits = F.when(entry["key"].isin(keys), found).otherwise(fits)
+        return fits
+
+    # The object is an array's only element here, so that it is parsed once for all
+    # fields, also where Spark copies this test into a filter.
+    good = F.exists(
+        F.array(one_json_object(text)), lambda o: o.isNotNull() & F.forall(F.map_entries(o), as_declared)
+    )
+    with_parsed = lines.withColumn("_j", parsed).withColumn("corrupt", ~F.coalesce(good, F.lit(False)))
     fields = [
         F.when(~F.col("corrupt"), F.col("_j")[json_key(n)]).cast(t).alias(n) for n, t in RECORD_FIELDS
     ]

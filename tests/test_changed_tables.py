@@ -17,7 +17,12 @@ from tests.test_ranking import _window_scores
 
 
 def _own_copy(folder, tmp_path) -> str:
-    return shutil.copytree(folder, tmp_path / "tables")
+    """A copy that may be changed, also where the tables themselves may not."""
+    own = tmp_path / "tables"
+    own.mkdir()
+    for name in os.listdir(folder):
+        shutil.copyfile(os.path.join(folder, name), own / name)
+    return own
 
 
 def test_scores_follow_replaced_car_table(spark, sf01, tmp_path):

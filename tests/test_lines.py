@@ -75,6 +75,10 @@ LINES = [
     ('{"url":"a"},{"url":"b"}', True),
     ('{"url":"a","doors":5} x }', True),
     ('{"url":"a"}] {}', True),
+    ('{"url":"a"},"end of this line"', True),
+    ('{"url":"a"},{"end":5}', True),
+    ('{"url":"a","url":"b"}', False),
+    ('{"url":"a","url":5}', True),
     ('{"url":"a","extra":{"name":5}}', False),
     ('{"url":"a"}\r', False),
     ('[{"url":"a"}]', True),
@@ -93,6 +97,8 @@ def test_corrupt_lines(spark):
             assert all(r[c] is None for c in RECORD_COLUMNS)
     assert got[1]["acc"] == 10.0 and got[1]["doors"] == 5
     assert got[10]["name"] == 'a "url": 5'
+    repeated = next(i + 1 for i, (text, _) in enumerate(LINES) if text == '{"url":"a","url":"b"}')
+    assert got[repeated]["url"] == "b"
 
 
 def test_json_to_parquet_quarantines_and_refuses_existing_target(spark):
