@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specrank.llm import embedding_dedup, exact_dedup, jaccard_join, licenses, mixing, packing, pii, quality, toxicity
+from specrank.llm import (
+    embedding_dedup,
+    exact_dedup,
+    jaccard_join,
+    lexical_search,
+    licenses,
+    mixing,
+    packing,
+    pii,
+    quality,
+    quality_rules,
+    toxicity,
+)
 from specrank.llm import repeated_passages as repeated
 from specrank.llm.common import is_held_out, read_table
 
@@ -97,3 +109,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of the rest."""
     kept = repeated.remove_repeated_passages(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def rule_checked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its quality counts and whether the rules keep it."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return quality_rules.apply_rules(read_table(spark, folder, "documents"), vocabulary)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
