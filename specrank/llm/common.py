@@ -40,3 +40,16 @@ def uniform(*columns: Column | str, seed: int) -> Column:
     """A reproducible number in [0, 1) drawn by hashing ``columns`` with ``seed``."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11)
     return bits.cast("double") * F.lit(2.0**-53)
+
+
+def first_by_hash(ids: DataFrame, most: int) -> DataFrame:
+    """The ``most`` rows whose ``doc_id`` has the smallest hash; all while there are fewer.
+
+    Where there are many more, only those below a bound that about twice as many
+    rows meet are ordered, so that no task gets a sample from every other one.
+    """
+    share = 2 * most / max(1, ids.count())
+    place = F.xxhash64("doc_id")
+    if share < 1:
+        ids = ids.where(place <= int(share * 2**64) - 2**63)
+    return ids.orderBy(place, "doc_id").limit(most)

@@ -1,7 +1,7 @@
 """Exact duplicates by content-defined chunk recipes, in DataFrame operations only.
 
 A text is cut where its own content says so, so equal texts always cut
-alike. Each chunk gets a 64-bit identifier. One pass moves every distinct
+alike. Each chunk gets a 128-bit identifier. One pass moves every distinct
 chunk's characters once and verifies that no two different chunks share an
 identifier; if two do, all identifiers are drawn anew with another seed. From
 then on only recipes, the ordered identifier lists, are moved and compared.
@@ -34,7 +34,8 @@ def chunks(text: Column) -> Column:
 
 
 def chunk_id(chunk: Column, seed: int) -> Column:
-    return F.xxhash64(chunk, F.lit(seed))
+    """Two independent 64-bit hashes, as an array."""
+    return F.array(F.xxhash64(chunk, F.lit(seed)), F.xxhash64(F.lit(seed), chunk))
 
 
 def verified_seed(docs: DataFrame, first_seed: int = 0) -> int:
@@ -64,7 +65,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     recipes = stored(
         docs.select(
             "doc_id",
-            F.transform(chunks(text), lambda c: chunk_id(c, seed)).alias("recipe"),
+            F.flatten(F.transform(chunks(text), lambda c: chunk_id(c, seed))).alias("recipe"),
             F.sha2(text, 256).alias("text_sha256"),
         ),
         "chunk-recipes",

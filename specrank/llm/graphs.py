@@ -13,16 +13,21 @@ from specrank.session import stored
 
 
 
-def in_tiles(rows: DataFrame, bucket: list[str], id_column: str, tile_rows: int) -> DataFrame:
+def in_tiles(
+    rows: DataFrame, bucket: list[str], id_column: str, tile_rows: int, weight: str | None = None
+) -> DataFrame:
     """Deal every bucket into tiles and repeat its rows for each pair of tiles.
 
     Every pair of a bucket's rows meets in exactly one (``bucket``, ``_i``,
     ``_j``): across two tiles where ``_i < _j``, within one where they are equal.
     ``_tile`` is a row's own tile. ``_slot`` puts small ones together, so that a
     group by it holds a few thousand rows, however large or small the buckets
-    are. Buckets of one row are left out.
+    are. Buckets of one row are left out. ``weight`` names a column that says how
+    many ordinary rows a large one counts for.
     """
-    sizes = stored(rows.groupBy(*bucket).agg(F.count("*").alias("_n")).where("_n > 1"), "bucket-sizes")
+    size = F.sum(weight) if weight else F.count("*")
+    sizes = rows.groupBy(*bucket).agg(F.count("*").alias("_rows"), size.alias("_n")).where("_rows > 1")
+    sizes = stored(sizes.drop("_rows"), "bucket-sizes")
     tiles = F.ceil(F.col("_n") / tile_rows).cast("int")
     dealt = sizes.agg(F.sum(F.col("_n") * tiles)).first()[0] or 0
     return (

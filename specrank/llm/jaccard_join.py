@@ -35,6 +35,10 @@ MOST_RUNS = 100_000
 # Sketches err by 0.04 at the threshold; candidates may look this much less alike.
 SKETCH_MARGIN = 0.2
 TILE_ROWS = 1_000
+# A text counts as one more row of a tile for each so many words.
+ROW_WORDS = 2_000
+# Up to so many candidates are sent to where the texts are, instead of the texts to them.
+MOST_SENT = 2_000_000
 TEXTS_AT_ONCE = 200
 
 MULTIPLIERS = scramble(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -95,13 +99,14 @@ def sketch(docs: DataFrame, runs: int) -> DataFrame:
                         pa.array(digest, pa.binary()),
                         pa.array([r.tobytes() for r in short], pa.binary()),
                         pa.array(list(paths(tokens, runs).view(np.int64)), pa.list_(pa.int64())),
+                        pa.array(1 + np.diff(bounds)[filled] // ROW_WORDS),
                     ],
-                    ["doc_id", "shingles", "sketch", "leaves"],
+                    ["doc_id", "shingles", "sketch", "leaves", "weight"],
                 )
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     return texts.mapInArrow(
-        read, f"doc_id {id_type}, shingles binary, sketch binary, leaves array<long>"
+        read, f"doc_id {id_type}, shingles binary, sketch binary, leaves array<long>, weight long"
     )
 
 
@@ -188,7 +193,7 @@ def jaccard_join(
     sketches = stored(sketch(docs, runs_needed(min_similarity, recall)), "shingle-sketches")
     distinct = stored(
         sketches.groupBy("shingles", "sketch", "leaves").agg(
-            F.min("doc_id").alias("rep"), F.count("*").alias("copies")
+            F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.max("weight").alias("weight")
         ),
         "distinct-shingle-sets",
     )
@@ -214,10 +219,12 @@ def jaccard_join(
         found = [join_exactly(t, min_similarity) for t in meetings(table, ["component"])]
         return _columns(found, ["rep", "links", "root"])
 
-    members = groups.join(distinct.select("rep", "copies"), "rep")
-    texts = docs.dropna(subset=["text"]).withColumnRenamed("doc_id", "rep").join(members, "rep")
+    # Texts follow their tiles, so only candidates' texts are moved.
+    members = groups.join(distinct.select("rep", "copies", "weight"), "rep")
+    tiles = stored(in_tiles(members, ["component"], "rep", TILE_ROWS, "weight").drop("weight"), "candidate-tiles")
+    sent = F.broadcast(tiles) if tiles.count() <= MOST_SENT else tiles
     found = stored(
-        in_tiles(texts, ["component"], "rep", TILE_ROWS)
+        docs.dropna(subset=["text"]).withColumnRenamed("doc_id", "rep").join(sent, "rep")
         .groupBy("_slot")
         .applyInArrow(verify, "rep long, links long, root long"),
         "jaccard-links",

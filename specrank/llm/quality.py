@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import is_held_out, whole_text
+from specrank.llm.common import first_by_hash, is_held_out, whole_text
 from specrank.llm.linear import sigmoid, standardise
 from specrank.session import ship_package, stored
 
@@ -137,7 +137,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     prior = min(max((good or 0) / n if n else 0.5, PRIOR_BOUNDS[0]), PRIOR_BOUNDS[1])
 
     def sample(ids: DataFrame, most: int, name: str) -> np.ndarray:
-        chosen = ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        chosen = first_by_hash(ids.select("doc_id"), most)
         rows = feature_rows(docs.join(stored(chosen.distinct(), name), "doc_id")).select("x").collect()
         return np.array([r["x"] for r in rows], dtype=float).reshape(len(rows), N_FEATURES)
 
@@ -147,7 +147,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score``, the probability of a good document, for every text."""
+    """``doc_id`` and ``score``, the probability of a good document, for every text.
+
+    One row for each row of ``docs``; repeated rows score alike, and columns other
+    than ``doc_id`` and ``text`` are ignored.
+    """
     ship_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import is_held_out, whole_text, with_row_keys
+from specrank.llm.common import first_by_hash, is_held_out, whole_text
 from specrank.llm.linear import Logistic, fit_logistic
 from specrank.session import ship_package, stored
 
@@ -166,12 +166,9 @@ def training_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFr
     Which ones is decided by a hash of their ids; all labelled documents are
     taken while there are fewer. Only their ids are moved, not the texts.
     """
-    chosen = (
-        labels.where(F.col(label).isNotNull() & ~is_held_out())
-        .groupBy("doc_id")
-        .agg(F.max(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(MAX_TRAINING_DOCUMENTS)
+    known = labels.where(F.col(label).isNotNull() & ~is_held_out())
+    chosen = first_by_hash(
+        known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label")), MAX_TRAINING_DOCUMENTS
     )
     texts = docs.select("doc_id", whole_text().alias("text"))
     return texts.join(stored(chosen, "training-ids"), "doc_id")
@@ -298,7 +295,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every whole text, null texts as empty."""
+    """``doc_id`` and ``score`` (0 to 1) of every whole text, null texts as empty.
+
+    One row for each row of ``docs``; repeated rows score alike, and columns other
+    than ``doc_id`` and ``text`` are ignored.
+    """
     ship_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -314,8 +315,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows whose texts score below ``threshold``, with all their columns."""
-    rows, key = with_row_keys(docs)
-    scores = score_toxicity(rows.select(F.col(key).alias("doc_id"), "text"), fit(rows, labels))
-    rejected = stored(scores.where(F.col("score") >= threshold).select(F.col("doc_id").alias(key)), "toxic-rows")
-    return rows.join(rejected, key, "left_anti").select(docs.columns)
+    """The rows whose texts score below ``threshold``, with all their columns.
+
+    Rows are scored and dropped where they are read; none is moved. Null texts
+    count as empty, and repeated rows are judged alike.
+    """
+    model = fit(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits = Hits(FuzzyLexicon(model.entries), model.ordinary)
+        for b in batches:
+            x = [features(t or "", hits) for t in b.column("text").to_pylist()]
+            scores = model.logistic.probability(np.array(x, dtype=float).reshape(len(x), N_FEATURES))
+            yield b.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
