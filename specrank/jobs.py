@@ -17,6 +17,7 @@ from specrank import presets
 from specrank.functions import cleaning as C
 from specrank.functions.formatting import format_score as format_score_col
 from specrank.functions.formatting import value_with_count as value_with_count_col
+from specrank.operators import as_of
 from specrank.operators import coverage as CV
 from specrank.operators import extract as X
 from specrank.operators import filters, fuel_estimate, overview, ranking, same_cars, unbeaten
@@ -26,6 +27,7 @@ from specrank.operators import upsert as U
 from specrank.plans import drift
 from specrank.plans import pipeline as P
 from specrank.plans import report as report_plans
+from specrank.plans import varied
 from specrank.schema import RECORD_COLUMNS
 from specrank.session import checkpointed, run_folder
 from specrank.sources import json_schema as JS
@@ -36,6 +38,7 @@ from specrank.sources.pages import page_lookup as _page_lookup
 from specrank.sources.versioned import read_current, write_version
 from specrank.streaming import lines as SL
 from specrank.streaming import pages as SP
+from specrank.streaming import pauses as PS
 from specrank.streaming.common import table_stream
 
 
@@ -206,6 +209,11 @@ def estimate_fuel_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fuel_estimate.estimate_fuel_use(_cars(spark, tables_dir))
 
 
+def varied_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten good cars that differ from each other."""
+    return varied.varied_shortlist(_cars(spark, tables_dir))
+
+
 def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed car table, read with its declared schema."""
     return _cars(spark, tables_dir)
@@ -613,6 +621,13 @@ def engine_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.engine_history(_cars(spark, tables_dir), _good_lines(spark, tables_dir), tables.crawl_runs(spark, tables_dir))
 
 
+def record_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored page copy, the car record that was current when it was fetched."""
+    return as_of.record_as_of(
+        _pages(spark, tables_dir), _cars(spark, tables_dir), _good_lines(spark, tables_dir), tables.crawl_runs(spark, tables_dir)
+    )
+
+
 def resume_stopped_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engine URLs each stopped run still has to write."""
     walk = L.catalog_walk(_links(spark, tables_dir))
@@ -661,3 +676,10 @@ def stream_pages_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = table_stream(spark, tables_dir, "catalog_pages.parquet", schema)
     updates = SP.run_pages_stream(stream, out)
     return SP.current_records(SP.current_state(spark, updates))
+
+
+def fetch_pauses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pauses of over ten minutes in each crawl run, from the page store read as a stream."""
+    out = run_folder(spark, "fetch_pauses")
+    schema = _pages(spark, tables_dir).select("crawl_id", "fetched_at").schema
+    return PS.run_pauses_stream(spark, table_stream(spark, tables_dir, "catalog_pages.parquet", schema), out)

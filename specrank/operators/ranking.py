@@ -25,7 +25,7 @@ from specrank import presets
 from specrank.functions.buckets import bucket_by_name, bucket_from_tests
 from specrank.presets import BUCKETS, Criterion, Term
 from specrank.schema import RECORD_COLUMNS
-from specrank.session import checkpointed
+from specrank.session import checkpointed, stored
 
 _TESTS = (("ge75", 0.75, True), ("gt50", 0.5, False), ("gt25", 0.25, False))
 
@@ -135,7 +135,8 @@ def percent_rank_global(
         *group_cols, "criterion", F.col("value").alias("_hv"), _percent(F.col("before"), F.col("n")).alias("p")
     )
     stacked = _stack_criteria(df, criteria, [*dict.fromkeys(key_cols + group_cols)])
-    small = hist
+    # Stored, so that Spark knows how small it is and leaves the rows where they are.
+    small = stored(hist, "value-ranks")
     cond = [stacked["criterion"] == small["criterion"], stacked["value"].eqNullSafe(small["_hv"])]
     cond += [stacked[g].eqNullSafe(small[g]) for g in group_cols]
     joined = stacked.join(small, cond, "inner")
