@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import whole_text, with_row_keys
+from specrank.llm.common import smaller_batches, whole_text, with_row_keys
 from specrank.llm.graphs import in_tiles, local_roots, meetings
 from specrank.llm.words import STEP, scramble, shingle_set, word_hashes
 from specrank.operators.components import components
@@ -136,7 +136,7 @@ def shared_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     total = np.zeros((len(left), len(right)), np.float32)
-    width = max(1, 20_000_000 // max(1, len(sets)))
+    width = max(1, 5_000_000 // max(1, len(sets)))
     start = 0
     while start < len(column):
         first = column[start]
@@ -190,7 +190,8 @@ def jaccard_join(
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = stored(sketch(docs, runs_needed(min_similarity, recall)), "shingle-sketches")
+    with smaller_batches(docs.sparkSession):
+        sketches = stored(sketch(docs, runs_needed(min_similarity, recall)), "shingle-sketches")
     distinct = stored(
         sketches.groupBy("shingles", "sketch", "leaves").agg(
             F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.max("weight").alias("weight")

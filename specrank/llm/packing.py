@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from specrank.llm.common import whole_text
+from specrank.llm.common import smaller_batches, whole_text
 from specrank.session import ship_package, stored
 
 SEQUENCE_TOKENS = 4096
@@ -281,7 +281,8 @@ def pack_documents(
     ``sequence_id`` and ``offset``. Pieces lie in a sequence without gaps. A null
     or empty text is one piece, the closing id. Repeated rows are packed each.
     """
-    pieces = stored(tokenised_pieces(docs, tokenizer_file, size, end_id), "token-pieces")
+    with smaller_batches(docs.sparkSession):
+        pieces = stored(tokenised_pieces(docs, tokenizer_file, size, end_id), "token-pieces")
     by_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = stored(
