@@ -307,37 +307,7 @@ def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each numeric spec value text after cleaning, parsed leniently."""
-    labels = {lbl: key for key, lbl, _, _ in presets.SPEC_LABELS if key != "fuel"}
-    text = F.col("text")
-    units = presets.SPEC_UNITS
-    cleaned = F.lit(None).cast("string")
-    kind_double = F.lit(False)
-    for lbl, key in labels.items():
-        if key in ("length", "width", "height", "trunk", "cc", "vmax", "weight"):
-            c = C.strip_unit(text, units[key])
-        elif key == "acc":
-            c = C.decimal_comma(C.strip_unit(text, units["acc"]))
-        elif key == "hp":
-            c = C.token_at(F.trim(text), 0)
-        elif key == "years":
-            c = F.get(F.split(F.trim(text), " "), 1)
-        else:
-            c = text
-        cleaned = F.when(F.col("label") == lbl, c).otherwise(cleaned)
-        if key == "acc":
-            kind_double = kind_double | (F.col("label") == lbl)
-    rows = _labelled(spark, tables_dir).where(F.col("label").isin(list(labels))).withColumn("cleaned", cleaned)
-    err = F.when(
-        F.col("_double"), C.parse_error(F.col("cleaned"), "double")
-    ).otherwise(C.parse_error(F.col("cleaned"), "long"))
-    return rows.withColumn("_double", kind_double).select(
-        "url",
-        "label",
-        "cleaned",
-        F.when(~F.col("_double"), C.parse_typed(F.col("cleaned"), "long", "null")).alias("value_long"),
-        F.when(F.col("_double"), C.parse_typed(F.col("cleaned"), "double", "null")).alias("value_double"),
-        err.alias("error"),
-    )
+    return R.typed_texts(_spec_parsed(spark, tables_dir))
 
 
 def strip_unit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -209,7 +209,8 @@ def all_values_text(key: str) -> Column:
 
 
 def title_text() -> Column:
-    return F.array_join(F.col("titles"), " ")
+    """All titles joined by a space; empty ones before the first text add none."""
+    return F.ltrim(F.array_join(F.col("titles"), " "))
 
 
 # --- extraction jobs over latest copies ------------------------------------------
