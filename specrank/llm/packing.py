@@ -33,7 +33,7 @@ END_OF_DOCUMENT = 2
 # Lengths are told apart in so many steps when combinations are weighed.
 STEPS = 128
 CACHED_WORDS = 800_000
-ROWS_AT_ONCE = 2_000
+ROWS_AT_ONCE = 500
 
 # Separators that pass for white space in Python and Arrow, not in the tokenizer.
 NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -56,32 +56,40 @@ class WordIds(dict):
 
     def learn(self, words: list[str]) -> None:
         """Tokenise new words; a full stop or comma after a letter is its own token."""
-        if len(self) + len(words) > CACHED_WORDS:
-            self.clear()
-        missing = [w for w in words if w not in self]
-        ends = [w for w in missing if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
-        bare = {w[:-1] for w in ends} | set(missing).difference(ends) | {".", ","}
+        ends = [w for w in words if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
+        bare = {w[:-1] for w in ends} | set(words).difference(ends) | {".", ","}
         new = [w for w in bare if w not in self]
         for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self[w] = array("I", e.ids).tobytes()
         for w in ends:
             self[w] = self[w[:-1]] + self[w[-1]]
 
+    def of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word; new words are learned."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        known = list(map(self.get, words))
+        new = [i for i, k in enumerate(known) if k is None]
+        self.learn([words[i] for i in new])
+        for i in new:
+            known[i] = self[words[i]]
+        return known
+
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         plain = pa.array([t.lower() if tokenised_by_word(t) else None for t in texts], pa.large_string())
         split = pc.utf8_split_whitespace(plain)
         coded = split.values.dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        self.learn(words)
-        known = [self[w] for w in words]
+        known = self.of_words(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
         pool = np.frombuffer(b"".join(known), dtype="<u4")
         index = coded.indices.to_numpy()
         length = sizes[index]
         ends = np.concatenate([[0], np.cumsum(length)])
+        # Places in the pool: one after the other, with a jump at the start of each word.
         source = np.repeat((np.cumsum(sizes) - sizes)[index] - ends[:-1], length)
-        ids = pool[source + np.arange(len(source))]
+        source += np.arange(len(source))
+        ids = pool[source]
         bounds = ends[split.offsets.to_numpy()]
         for i, text in enumerate(texts):
             if split[i].is_valid:

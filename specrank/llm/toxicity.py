@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import first_by_hash, is_held_out, whole_text
+from specrank.llm.common import TEXTS_IN_BATCH, first_by_hash, is_held_out, whole_text
 from specrank.llm.linear import Logistic, fit_logistic
 from specrank.session import ship_package, stored
 
@@ -324,9 +324,11 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) ->
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits = Hits(FuzzyLexicon(model.entries), model.ordinary)
-        for b in batches:
-            x = [features(t or "", hits) for t in b.column("text").to_pylist()]
-            scores = model.logistic.probability(np.array(x, dtype=float).reshape(len(x), N_FEATURES))
-            yield b.filter(pa.array(scores < threshold))
+        for whole in batches:
+            for at in range(0, whole.num_rows, TEXTS_IN_BATCH):
+                b = whole.slice(at, TEXTS_IN_BATCH)
+                x = [features(t or "", hits) for t in b.column("text").to_pylist()]
+                scores = model.logistic.probability(np.array(x, dtype=float).reshape(len(x), N_FEATURES))
+                yield b.filter(pa.array(scores < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
