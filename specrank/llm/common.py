@@ -21,14 +21,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def free_names(df: DataFrame, *names: str) -> tuple[str, ...]:
+    """``names`` for columns to add, lengthened until ``df`` has none of them."""
+    taken = set(map(str.lower, df.columns))
+    while not taken.isdisjoint(names):
+        names = tuple(f"{n}_" for n in names)
+    return names
+
+
 def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
     """The rows with a stored key of their own, and that column's name.
 
     Ids may be null, repeated or shared by different texts; keys are not.
     """
-    key = "_row"
-    while key in map(str.lower, docs.columns):
-        key += "_"
+    (key,) = free_names(docs, "_row")
     return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
 
 

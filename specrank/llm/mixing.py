@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specrank.llm.common import uniform, whole_text
+from specrank.llm.common import free_names, uniform, whole_text
 from specrank.session import stored
 
 DEFAULT_TEMPERATURE = 0.7
@@ -91,26 +91,26 @@ def mix_sources(
     the same count each. An empty table gives an empty result.
     """
     rates = source_rates(docs, weights, temperature, epochs)
+    source, cdf, draw, count, copy, order = free_names(
+        docs, "_source", "_cdf", "_draw", "_count", "_copy", "_order"
+    )
     # One small row per source, stored so that Spark knows its size and can
     # plan a join that leaves the texts where they are.
     cdfs = stored(
-        rates.select(F.col("source").alias("_source"), poisson_cdf(F.col("rate")).alias("_cdf")),
+        rates.select(F.col("source").alias(source), poisson_cdf(F.col("rate")).alias(cdf)),
         "poisson-rates",
     )
-    draw = uniform("doc_id", seed=seed)
-    count = F.aggregate(
-        "_cdf", F.lit(0), lambda n, c: n + F.when(c < F.col("_draw"), 1).otherwise(0)
-    )
+    times = F.aggregate(cdf, F.lit(0), lambda n, c: n + F.when(c < F.col(draw), 1).otherwise(0))
     copies = (
-        docs.withColumn("_draw", draw)
-        .join(cdfs, F.coalesce("source", F.lit("")) == F.col("_source"))
-        .withColumn("_count", count)
-        .where("_count > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "_copy"))
+        docs.withColumn(draw, uniform("doc_id", seed=seed))
+        .join(cdfs, F.coalesce("source", F.lit("")) == F.col(source))
+        .withColumn(count, times)
+        .where(F.col(count) > 0)
+        .withColumn(copy, F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
+        .withColumn(order, F.xxhash64(F.lit(seed + 1), "doc_id", copy))
     )
-    shuffled = copies.repartition("_order").sortWithinPartitions("_order")
+    shuffled = copies.repartition(order).sortWithinPartitions(order)
     if copy_column is None:
         return shuffled.select(docs.columns)
     others = [c for c in docs.columns if c != copy_column]
-    return shuffled.select(*others, F.col("_copy").alias(copy_column))
+    return shuffled.select(*others, F.col(copy).alias(copy_column))
