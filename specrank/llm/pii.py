@@ -4,8 +4,10 @@ Strict grammars give the base spans: e-mail addresses, IPv4 addresses, card
 numbers that pass the Luhn test and international phone numbers. Looser
 generators propose further, overlapping candidates (spelled-out addresses,
 numbers without a plus sign or with unusual separators). Boosted trees learn
-from all candidates of the corpus, by their format and context, which of them
-behave like base spans; those beyond a calibrated threshold are added.
+from all candidates of the corpus, by their digits, checksums and context, which
+of them are personal data; those beyond a calibrated threshold are added. The
+evidence they learn from are base spans and words that announce a kind, such as
+"phone:". The trees don't see what only base spans have, like the plus sign.
 """
 
 from __future__ import annotations
@@ -34,33 +36,38 @@ NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -]{11}[0-9]", "
 
 # High-recall generators of further candidates.
 LOOSE = {
-    "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?"
-    r"[a-z0-9-]{1,63}+(?: ?(?:\.|\(dot\)|\[dot\]) ?[a-z0-9-]{2,63}+)+",
-    "ip": r"(?<![0-9.])[0-9]{1,3}(?: ?(?:\.|\[\.\]) ?[0-9]{1,3}){3}(?![0-9.])",
+    "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+(?:@| ?(?:\(at\)|\[at\]) ?)"
+    r"[a-z0-9-]{1,63}+(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[a-z0-9-]{2,63}+)+",
+    "ip": r"(?<![0-9.])[0-9]{1,3}(?:(?:\.| ?\[\.\] ?)[0-9]{1,3}){3}(?!\.?[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ ._/-]?[0-9]){9,15}(?![0-9])",
-    "phone": r"(?<![0-9.+])(?:\+ ?|00)?\(?[0-9]{1,4}\)?(?:[ ./-]{1,2}\(?[0-9]{2,4}\)?){2,4}(?![0-9.])",
+    "phone": r"(?<![0-9.+])(?:0[0-9]{8,12}|(?:\+ ?|00)?\(?[0-9]{1,4}\)?(?:[ ./-]{1,2}\(?[0-9]{2,4}\)?){2,4})"
+    r"(?!\.?[0-9])",
 }
 LOOSE_NEEDS = {
     "email": r"@|(?i)[(\[]at[)\]]",
-    "ip": r"[0-9] ?(?:\.|\[\.\]) ?[0-9]",
+    "ip": r"[0-9](?:\.| ?\[\.\] ?)[0-9]",
     "card": r"[0-9][0-9 ._/-]{11}[0-9]",
-    "phone": r"[0-9)][ ./-]{1,2}\(?[0-9]",
+    "phone": r"[0-9)][ ./-]{1,2}\(?[0-9]|0[0-9]{8}",
 }
+# Numbers that begin like this are dates, whatever follows.
+DATE = r"^(?:(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])"
 
 # Words that announce personal data of a kind, looked for just before a span.
-CUES = (
-    r"(?i)\b(?:e-?mail|mail|contact|write to|ip|host|server|client|address|card|visa|credit|"
-    r"debit|iban|account|phone|tel|mobile|cell|call|fax|whatsapp)\b[^0-9@]{0,12}$"
-)
+CUES = {
+    "email": "e-?mail|mail|contact|write to",
+    "ip": "ip|ip address|host|server|client",
+    "card": "card|visa|mastercard|credit|debit",
+    "phone": "phone|telephone|tel|mobile|cell|call|fax|whatsapp",
+}
 CONTEXT = 32
 DIGIT_LEVELS = 6
 SPANS = "array<struct<start:bigint,end:bigint,value:string>>"
 
 # Names of the candidate features; each has a handful of levels, so a corpus
 # of any size has a few thousand combinations at most.
-FEATURES = ("kind", "digits", "plus", "separators", "cue", "before", "after")
+FEATURES = ("kind", "digits", "plausible", "announced", "before", "after")
 
-# Share of candidates beyond a threshold that base grammars must confirm.
+# Share of candidates beyond a threshold that the evidence must confirm.
 MIN_PRECISION = 0.95
 
 
@@ -117,6 +124,17 @@ def accepted(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def plausible(kind: str, value: Column) -> Column:
+    """Whether a loose candidate could be of its kind: by digits, checksum and ending."""
+    if kind == "email":
+        return F.regexp_like(value, F.lit("[A-Za-z]{2}$"))
+    if kind == "ip":
+        return accepted(kind, F.regexp_replace(value, "[^0-9.]", ""))
+    if kind == "phone":
+        return accepted(kind, value) & ~F.regexp_like(value, F.lit(DATE))
+    return accepted(kind, value)
+
+
 def base_spans(text: Column, kind: str) -> Column:
     found = match_spans(text, BASE[kind], NEEDS[kind])
     return F.filter(found, lambda s: accepted(kind, s["value"]))
@@ -146,10 +164,8 @@ def candidates(text: Column, kind: str) -> Column:
             s["end"].alias("end"),
             F.lit(KINDS.index(kind)).alias("kind"),
             F.least(F.floor(digits / 3), F.lit(DIGIT_LEVELS)).cast("int").alias("digits"),
-            F.startswith(value, F.lit("+")).cast("int").alias("plus"),
-            F.least(F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")), F.lit(5))
-            .cast("int").alias("separators"),
-            F.regexp_like(lead, F.lit(CUES)).cast("int").alias("cue"),
+            plausible(kind, value).cast("int").alias("plausible"),
+            F.regexp_like(lead, F.lit(rf"(?i)\b(?:{CUES[kind]})\b[^0-9@]{{0,12}}$")).cast("int").alias("announced"),
             character_class(F.right(lead, F.lit(1))).alias("before"),
             character_class(tail).alias("after"),
         )
@@ -164,10 +180,12 @@ def overlaps(a: Column, b: Column) -> Column:
 def learn(spans: DataFrame) -> tuple[Boosted, dict[int, float | None]]:
     """Boosted trees and one threshold per kind, from all candidates of the corpus.
 
-    A candidate counts as right when a base span of its kind lies in it.
+    A candidate counts as right when it overlaps a base span of its kind, or is
+    plausible and announced.
     """
     seen = spans.select(F.explode("loose").alias("c"), "base")
-    right = F.exists("base", lambda b: (b["kind"] == F.col("c.kind")) & overlaps(b, F.col("c")))
+    confirmed = F.exists("base", lambda b: (b["kind"] == F.col("c.kind")) & overlaps(b, F.col("c")))
+    right = confirmed | ((F.col("c.plausible") == 1) & (F.col("c.announced") == 1))
     counts = (
         seen.select("c.*", right.cast("int").alias("right"))
         .groupBy(*FEATURES)
@@ -218,7 +236,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
             if threshold is not None:
                 least = F.when(c["kind"] == kind, F.lit(threshold - 1e-9)).otherwise(least)
         likely = model.column([c[f] for f in FEATURES]) >= least
-        return likely & ~F.exists("base", lambda b: overlaps(b, c))
+        return likely & (c["plausible"] == 1) & ~F.exists("base", lambda b: overlaps(b, c))
 
     added = F.transform(
         F.filter("loose", chosen),
