@@ -2,6 +2,8 @@
 
 A window of each template's length slides over the words around every mention
 of a licence, so a notice is found inside a paragraph and across line breaks.
+Short declarations (licence links, SPDX lines, ``License: MIT``, "MIT licensed")
+are first spelled out as the notice they stand for.
 """
 
 from __future__ import annotations
@@ -101,6 +103,13 @@ CUE = re.compile(
 TAG = re.compile(r"<[^<>]*>")
 SPLIT_WORD = re.compile(r"\b(share|non|no)[ -]+(alike|commercial|derivatives)\b")
 SHORT_COMMONS = re.compile(r"\bcc[ -](by(?:[ -](?:nc|sa|nd))*)\b")
+# Short declarations: a link with rel="license", a field, and "... licensed".
+LINK = re.compile(r"<(?=[^<>]*\brel\s*=\s*[\"']?license\b)[^<>]*\bhref\s*=\s*[\"']?([^\"'\s<>]+)[^<>]*>", re.I)
+FIELD = re.compile(
+    r"(?:\bSPDX-License-Identifier|(?:^|[\n\r>#*/])[ \t]*licen[cs]e)[ \t]*:[ \t]*([^\n\r<>*,;]{1,60})", re.I
+)
+ADJECTIVE = re.compile(r"((?:\b[\w.+-]+ ){0,2}\b[\w.+-]+)[ -]licen[cs]ed\b", re.I)
+COMMONS_LINK = re.compile(r"creativecommons\.org/(?:licenses/([a-z-]+)|publicdomain/zero)/([0-9.]+)", re.I)
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|legal)([._-][a-z0-9._-]*)?$"
 
 # Words that notices have or lack without a change of meaning, other words for
@@ -161,6 +170,45 @@ class Templates:
             frozenset(words) - {"licensed", "under"}: k for k, words in texts if words[:2] == ["licensed", "under"]
         }
 
+        self.full = {k.lower(): max(ts, key=len) for k, ts in templates.items()}
+
+    def declared(self, name: str) -> str | None:
+        """The full notice of a licence by its SPDX identifier or its name."""
+        name = name.strip(" \t\"'().").lower()
+        words = frozenset(notice_words(name))
+        title = self.titles.get(words) or self.titles.get(words | {"license"}) or ""
+        bare = re.sub(r"(-only|-or-later|\+)$", "", name)
+        return next((self.full[k] for k in (name, bare, title.lower()) if k in self.full), None)
+
+    def spelled_out(self, text: str) -> str:
+        """The text with every short declaration of a known licence as a notice."""
+
+        def by_link(m: re.Match) -> str:
+            commons = COMMONS_LINK.search(m[1])
+            if commons:
+                names = [f"CC {commons[1]} {commons[2]}" if commons[1] else f"CC0 {commons[2]}"]
+            else:
+                page = re.sub(r"\.(html?|txt|php)$", "", m[1].rstrip("/").rsplit("/", 1)[-1])
+                site = re.search(r"([\w-]+)\.\w+/", m[1])
+                names = [page, f"{site[1]} {page}" if site else page]
+            return first(names, m[0])
+
+        def by_field(m: re.Match) -> str:
+            return first([m[1], m[1].split(" ")[0]], m[0])
+
+        def by_adjective(m: re.Match) -> str:
+            words = m[1].split(" ")
+            for i in range(len(words)):
+                if notice_of := self.declared(" ".join(words[i:])):
+                    return " ".join([*words[:i], notice_of])
+            return m[0]
+
+        def first(names: list[str], otherwise: str) -> str:
+            found = next(filter(None, map(self.declared, names)), None)
+            return f"\n{found}\n" if found else otherwise
+
+        return ADJECTIVE.sub(by_adjective, FIELD.sub(by_field, LINK.sub(by_link, text)))
+
     def weight(self, word: str) -> float:
         return self.idf.get(word, self.unseen)
 
@@ -197,7 +245,7 @@ class Templates:
 
         Of about equally near ones the longest counts, then the first by name.
         """
-        words = notice_words(passage)
+        words = notice_words(self.spelled_out(passage))
         held = set(words)
         # No window is nearer than the template's own part that the passage holds.
         able = [
