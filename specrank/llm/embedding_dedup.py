@@ -4,13 +4,13 @@ Unit vectors are rotated and split into blocks. Two vectors within squared
 distance D of each other are within D / blocks in at least one block, so each
 block is range-joined by itself under that budget. A block's space is halved
 along its first axes; a vector goes to its own cell and, as a guest, to every
-cell that a close partner may lie in. Candidates are verified by their exact
-cosine where they meet, and only counts and spanning links leave a task.
+cell that a close partner may lie in. Vectors at home in a cell are compared
+with all of it, guests with none of each other. Candidates are verified by their
+exact cosine where they meet, and only counts and spanning links leave a task.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -24,10 +24,11 @@ from specrank.operators.components import components
 from specrank.session import ship_package, stored
 
 MIN_COSINE = 0.98
-BLOCKS = 8
+BLOCKS = 6
 TILE_ROWS = 1_500
 # Cells are halved until they hold about this many vectors of a label.
 CELL_ROWS = 500
+ROWS_AT_ONCE = 10_000
 SLACK = 1e-9
 
 
@@ -51,26 +52,30 @@ class Subspaces:
     def axes(self, rotated: np.ndarray, block: int) -> np.ndarray:
         return rotated[:, self.blocks[block][: self.halvings[block]]]
 
-    def cells(self, rotated: np.ndarray, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(rows, their cell), first everybody's own cell, then guests' cells.
+    def cells(self, rotated: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, cell, the row's own cell) for every cell that a row goes to.
 
-        Crossing to another cell costs the squares of the axes crossed. Of two
-        partners in different cells one pays at most half the budget, so only
-        vectors that can pay that much are guests.
+        Crossing to another cell costs the squares of the axes crossed, and only
+        vectors that can pay their share of the budget are guests.
         """
         x = self.axes(rotated, block)
-        bits = 1 << np.arange(x.shape[1])
-        own = (x > 0) @ bits
-        yield np.arange(len(x)), own
-        for flips in range(1, x.shape[1] + 1):
-            any_left = False
-            for axes in itertools.combinations(range(x.shape[1]), flips):
-                rows = np.flatnonzero((x[:, axes] ** 2).sum(axis=1) <= self.budget / 2 + SLACK)
-                if len(rows):
-                    any_left = True
-                    yield rows, own[rows] ^ int(bits[list(axes)].sum())
-            if not any_left:
-                break
+        own = (x > 0) @ (1 << np.arange(x.shape[1]))
+        row, cell, paid = np.arange(len(x)), own, np.zeros(len(x))
+        for axis in range(x.shape[1]):
+            cost = paid + x[row, axis] ** 2
+            able = cost <= self.budget / 2 + SLACK
+            row, paid = np.concatenate([row, row[able]]), np.concatenate([paid, cost[able]])
+            cell = np.concatenate([cell, cell[able] ^ (1 << axis)])
+        guest = paid <= self.share(np.bitwise_count(cell ^ own[row]))
+        return row[guest], cell[guest], own[row[guest]]
+
+    def share(self, crossed: np.ndarray) -> np.ndarray:
+        """What one of two partners pays at most, by the number of axes between them.
+
+        Across one axis the nearer one is at most half the distance from the border,
+        a quarter of its square; across several its squares add up to at most half.
+        """
+        return self.budget / np.where(crossed == 1, 4, 2) + SLACK
 
     def first_block(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """For pairs of rotated vectors, the first block within budget."""
@@ -91,18 +96,22 @@ def link_cell(table: pa.Table, min_cosine: float, halvings: int) -> tuple[np.nda
     rotated = units @ space.turn
     left = np.flatnonzero(tile == i)
     right = np.flatnonzero(tile == j)
-    a, b = np.nonzero(units[left] @ units[right].T >= min_cosine)
-    a, b = left[a], right[b]
+    at_home = own_cell == cell
+    pairs = []
+    for x, y in ((left[at_home[left]], right), (left[~at_home[left]], right[at_home[right]])):
+        a, b = np.nonzero(units[x] @ units[y].T >= min_cosine)
+        pairs.append((x[a], y[b]))
+    a, b = map(np.concatenate, zip(*pairs, strict=True))
     if i == j:
         a, b = a[a < b], b[a < b]
     # One of the two must be at home here; partners who could also meet in the
     # other's home meet in the lower cell. Every pair counts in one block only.
-    home_a, home_b = own_cell[a] == cell, own_cell[b] == cell
+    home_a, home_b = at_home[a], at_home[b]
     guest = np.where(home_a, b, a)
     host = np.where(home_a, a, b)
     x = space.axes(rotated, block)
     crossed = (x[guest] > 0) != (x[host] > 0)
-    host_pays = np.where(crossed, x[host] ** 2, 0).sum(axis=1) <= space.budget / 2 + SLACK
+    host_pays = np.where(crossed, x[host] ** 2, 0).sum(axis=1) <= space.share(crossed.sum(axis=1))
     here = (home_a & home_b) | ((home_a | home_b) & ~(host_pays & (own_cell[guest] < cell)))
     here &= space.first_block(rotated[a], rotated[b]) == block
     a, b = a[here], b[here]
@@ -147,11 +156,12 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
                 space = Subspaces(int(n), halvings, min_cosine)
                 rotated = space.unit(values) @ space.turn
                 for block in range(len(space.blocks)):
-                    own = None
-                    for chosen, cell in space.cells(rotated, block):
-                        own = cell if own is None else own
-                        part = same.take(pa.array(chosen))
-                        numbers = [np.full(len(chosen), n), np.full(len(chosen), block), cell, own[chosen]]
+                    row, cell, own = space.cells(rotated, block)
+                    for at in range(0, len(row), ROWS_AT_ONCE):
+                        some = slice(at, at + ROWS_AT_ONCE)
+                        part = same.take(pa.array(row[some]))
+                        size = part.num_rows
+                        numbers = [np.full(size, n), np.full(size, block), cell[some], own[some]]
                         yield pa.RecordBatch.from_arrays(
                             [*part.columns, *(pa.array(x.astype(np.int64)) for x in numbers)],
                             [*part.schema.names, "dimensions", "block", "cell", "own_cell"],
