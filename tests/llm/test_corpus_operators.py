@@ -252,6 +252,21 @@ def test_embedding_links(spark):
     assert got == {r[0]: (links[r[0]], reach[r[0]]) for r in made}
 
 
+def test_share_of_vector_pairs_compared_falls_with_size():
+    def share(n: int) -> float:
+        halvings = round(np.log2(n / embedding_dedup.CELL_ROWS))
+        space = embedding_dedup.Subspaces(64, halvings, 0.98)
+        rotated = space.unit(np.random.default_rng(0).normal(size=(n, 64))) @ space.turn
+        compared = 0
+        for block in range(len(space.blocks)):
+            _, cell, own = space.cells(rotated, block)
+            everyone, home = (np.bincount(c, minlength=1 << halvings) for c in (cell, cell[cell == own]))
+            compared += (home * (everyone - home / 2)).sum()
+        return compared / (n * n / 2)
+
+    assert share(200_000) < 0.25 < share(50_000) < 0.6
+
+
 def test_components_of_a_long_chain(spark):
     order = RND.sample(range(60), 60)
     pairs = list(zip(order, order[1:], strict=False))
@@ -284,6 +299,13 @@ def test_license_inheritance(spark):
          "associated documentation files (the \"Software\"), to deal\nin the Software without restriction", "MIT"),
         ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted "
          "provided that the following conditions\n# are met:\n# 1. Redistributions of", "BSD-3-Clause"),
+        ('<a rel="license" href="https://creativecommons.org/licenses/by-sa/4.0/"><img src="x"></a>', "CC-BY-SA-4.0"),
+        ('<link href="https://www.gnu.org/licenses/gpl-3.0.html" rel="license">', "GPL-3.0"),
+        ("# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+        ("Version: 2\nLicense: MIT\nAuthor: x", "MIT"),
+        ("This project is MIT licensed.", "MIT"),
+        ("This project is not MIT licensed.", None),
+        ('<a href="https://creativecommons.org/licenses/by-sa/4.0/">About this licence</a>', None),
         ("This is not licensed under the MIT License.", None),
         ("We compare the MIT License with the GPL.", None),
         ("Licensed under the Apache License, Version 1.1.", None),
