@@ -29,6 +29,8 @@ MAX_TRAINING_DOCUMENTS = 10_000
 STEM_LENGTHS = range(3, 13)
 # An entry must be this much commoner in toxic text, in at least so many documents.
 MIN_RATIO, MIN_DOCUMENTS = 6.0, 3
+# Texts whose stems are counted together before the counts leave Python.
+COUNTED_AT_ONCE = 500
 # Counts of one word in one document beyond this say nothing new about the word.
 MOST_PER_DOCUMENT = 3
 # Log-likelihood gain that an entry needs over being equally common everywhere.
@@ -176,7 +178,7 @@ def training_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFr
 
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per stem: capped counts in toxic and other texts, and toxic documents with it."""
-    for b in batches:
+    for b in (whole.slice(at, COUNTED_AT_ONCE) for whole in batches for at in range(0, len(whole), COUNTED_AT_ONCE)):
         total: dict[str, list[int]] = {}
         size = [0, 0]
         for text, label in zip(b.column("text").to_pylist(), b.column("label").to_pylist(), strict=True):
