@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from specrank.sources.tables import table_path
+
 
 def table_stream(
     spark: SparkSession,
@@ -26,6 +28,16 @@ def table_stream(
     return reader.parquet(folder)
 
 
+def stored_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Stream the table ``name`` of a tables folder, stored as one file or as a folder of files."""
+    path = table_path(tables_dir, name)
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(stored).isDirectory():
+        return table_stream(spark, path, "*", schema)
+    return table_stream(spark, tables_dir, stored.getName(), schema)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
