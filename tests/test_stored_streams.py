@@ -19,7 +19,7 @@ def in_folders(spark, sf001, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.fetch_pauses, jobs.stream_new_shortlist_entries, jobs.stream_lines_upsert]
+    "job", [jobs.fetch_pauses, jobs.stream_new_shortlist_entries, jobs.stream_lines_upsert, jobs.stream_pages_to_records]
 )
 def test_tables_in_folders_are_streamed_whole(spark, sf001, in_folders, job):
     got, expected = spark_rows(job(spark, in_folders)), spark_rows(job(spark, sf001))
