@@ -38,6 +38,16 @@ def test_find_cars_equals_brute_force(spark):
     assert {tuple(r)[:3] for r in got} == expected and len(got) == len(expected)
 
 
+def test_long_names_are_found(spark):
+    rnd = random.Random(13)
+    names = ["".join(rnd.choices("abcdefgh", k=3000)) for _ in range(20)]
+    cars = spark.createDataFrame([(n[:9], n) for n in names], "url string, name string")
+    # One character left out and one replaced.
+    searches = {n[:k] + n[k + 1 : -k] + "x" + n[len(n) - k + 1 :]: n for k, n in enumerate(names, 700)}
+    got = find_cars(spark.createDataFrame([(s,) for s in searches], "search string"), cars).collect()
+    assert sorted(map(tuple, got)) == sorted((s, n, 2, 1) for s, n in searches.items())
+
+
 def test_names_are_compared_in_plain_form(spark):
     cars = spark.createDataFrame([("u", "Żubr  Łoś 1.6"), ("w", "zubr los 1.6"), ("w", "ZUBR LOS 1.6")], "url string, name string")
     got = find_cars(spark.createDataFrame([(" zubr ŁOS 1.8",)], "search string"), cars).collect()
