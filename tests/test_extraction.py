@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,3 +244,19 @@ def test_foreign_pages_parse_alike_with_both_parsers(data_root):
             assert got["first"]["h1"] == _re.sub(r"[ \t\n\r\f]+", " ", unescape(raw.group(1))).strip()
             titled += 1
     assert titled > len(rows) // 2
+
+
+def test_parsing_holds_few_pages_at_once():
+    html = cat.spec_page("Car", [("Liczba drzwi", "5")] * 20)
+
+    def peak(pages: int) -> int:
+        batch = pa.RecordBatch.from_pydict({"page_id": list(range(pages)), "html": [html] * pages})
+        tracemalloc.start()
+        try:
+            parsed = X._parse_batches(["page_id"], X.QUESTIONS)(iter([batch]))
+            assert [i for b in parsed for i in b.column("page_id").to_pylist()] == list(range(pages))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(2000) < 2 * peak(400)
