@@ -13,14 +13,14 @@ from __future__ import annotations
 import os
 import unicodedata
 import zlib
-from array import array
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from string import punctuation
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,17 +28,28 @@ from pyspark.sql import functions as F
 from specrank.llm.common import smaller_batches, whole_text
 from specrank.session import ship_package, stored
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 # Lengths are told apart in so many steps when combinations are weighed.
 STEPS = 128
 CACHED_WORDS = 800_000
 ROWS_AT_ONCE = 500
+# Words given to the tokenizer as one text.
+WORDS_TOGETHER = 100
 
-# Separators that pass for white space in Python and Arrow, not in the tokenizer.
+# Separators that pass for white space in Python, not in the tokenizer.
 NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
+def tokenised(tokenizer: Tokenizer, texts: list[str]) -> Iterator[np.ndarray]:
+    """The ids of each text, without special tokens."""
+    for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+        yield np.array(e.ids, dtype="<u4")
+
+
 class WordIds(dict):
     """Token ids of lower-case words, as little-endian 32-bit bytes.
 
@@ -53,49 +64,56 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def learn(self, words: list[str]) -> None:
-        """Tokenise new words; a full stop or comma after a letter is its own token."""
-        ends = [w for w in words if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
-        bare = {w[:-1] for w in ends} | set(words).difference(ends) | {".", ","}
-        new = [w for w in bare if w not in self]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[w] = array("I", e.ids).tobytes()
-        for w in ends:
-            self[w] = self[w[:-1]] + self[w[-1]]
-
-    def of_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word; new words are learned."""
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        known = list(map(self.get, words))
-        new = [i for i, k in enumerate(known) if k is None]
-        self.learn([words[i] for i in new])
-        for i in new:
-            known[i] = self[words[i]]
-        return known
+        # Lower-case letters have nothing left to normalise.
+        self.of_letters = Tokenizer(self.tokenizer.model)
+        self.of_letters.pre_tokenizer = self.tokenizer.pre_tokenizer
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        if suffix := self.tokenizer.model.end_of_word_suffix:
+            self.closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Tokenise new words; marks after letters are tokens of their own.
+
+        Words of letters only are tokenised many at once, which costs less than
+        one by one, and told apart by the tokens that close a word.
+        """
+        letters, others, marked = set(), set(), []
+        for w in words:
+            stem = w.rstrip(punctuation)
+            if not stem.isalpha():
+                others.add(w)
+                continue
+            letters.add(stem)
+            if len(stem) < len(w):
+                marks = w[len(stem) :]
+                others.add(marks)
+                marked.append((w, stem, marks))
+        new = [w for w in letters if w not in self]
+        groups = [new[i : i + WORDS_TOGETHER] for i in range(0, len(new), WORDS_TOGETHER)]
+        for group, ids in zip(groups, tokenised(self.of_letters, [" ".join(g) for g in groups]), strict=True):
+            bounds = [0, *(4 * np.flatnonzero(self.closes[ids]) + 4).tolist()]
+            if len(bounds) == len(group) + 1:
+                self.update(zip(group, map(ids.tobytes().__getitem__, map(slice, bounds, bounds[1:])), strict=True))
+            else:
+                others.update(group)
+        single = [w for w in others if w not in self]
+        for w, ids in zip(single, tokenised(self.tokenizer, single), strict=True):
+            self[w] = ids.tobytes()
+        for w, stem, marks in marked:
+            self[w] = self[stem] + self[marks]
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        plain = pa.array([t.lower() if tokenised_by_word(t) else None for t in texts], pa.large_string())
-        split = pc.utf8_split_whitespace(plain)
-        coded = split.values.dictionary_encode()
-        known = self.of_words(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
-        pool = np.frombuffer(b"".join(known), dtype="<u4")
-        index = coded.indices.to_numpy()
-        length = sizes[index]
-        ends = np.concatenate([[0], np.cumsum(length)])
-        # Places in the pool: one after the other, with a jump at the start of each word.
-        source = np.repeat((np.cumsum(sizes) - sizes)[index] - ends[:-1], length)
-        source += np.arange(len(source))
-        ids = pool[source]
-        bounds = ends[split.offsets.to_numpy()]
-        for i, text in enumerate(texts):
-            if split[i].is_valid:
-                yield ids[bounds[i] : bounds[i + 1]]
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        split = [t.lower().split() if tokenised_by_word(t) else None for t in texts]
+        self.learn(w for w in set().union(*filter(None, split)) if w not in self)
+        for text, words in zip(texts, split, strict=True):
+            if words is None:
+                yield from tokenised(self.tokenizer, [text])
             else:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+                yield np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="<u4")
 
 
 def tokenised_by_word(text: str) -> bool:

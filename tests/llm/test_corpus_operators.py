@@ -182,6 +182,22 @@ def test_packing_round_trip(docs, rows):
         assert end <= packing.SEQUENCE_TOKENS
 
 
+def test_new_words_are_tokenised_together(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    given, tokenised = [], packing.tokenised
+    monkeypatch.setattr(packing, "tokenised", lambda t, texts: given.extend(texts) or tokenised(t, texts))
+    # Made-up words, with marks and contractions after, within and before them.
+    words = [a + b for a in VOCABULARY[:60] for b in VOCABULARY[60:120]]
+    odd = "it's It'S, x's. 'tis rock'n'roll (a) b), c... d&&& e_f g7 7g é, ñ'll! ... ' \u01c5a. 漢字。 a\u0301b. ok\u00a0so"
+    texts = [" ".join(words), ", ".join(words[::2]), "&&& ".join(words[::3]), odd]
+    whole = Tokenizer.from_file(path)
+    expected = [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in packing.WordIds(path).encode(texts)] == expected
+    assert len(given) < len(words) / 20
+
+
 def test_packing_plan_wastes_little():
     lengths = Counter(min(4096, int(RND.lognormvariate(6.3, 1)) + 1) for _ in range(20_000))
     plan = packing.plan_sequences(dict(lengths), 4096)
