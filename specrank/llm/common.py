@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specrank.session import stored
+from specrank.session import rows_in_batch, stored
 
 HELD_OUT_FOLDS = 5
 # Whole texts that Python gets at once, where rows are ten thousand by default.
 TEXTS_IN_BATCH = 2_000
-_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,12 +65,6 @@ def first_by_hash(ids: DataFrame, most: int) -> DataFrame:
     return ids.orderBy(place, "doc_id").limit(most)
 
 
-@contextmanager
-def smaller_batches(spark: SparkSession) -> Iterator[None]:
+def smaller_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Jobs run within get fewer rows at once in Python, which texts fill soon."""
-    before = spark.conf.get(_BATCH_ROWS)
-    spark.conf.set(_BATCH_ROWS, str(TEXTS_IN_BATCH))
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_ROWS, before)
+    return rows_in_batch(spark, TEXTS_IN_BATCH)

@@ -12,6 +12,7 @@ from specrank.functions import cleaning as C
 from specrank.operators import extract as X
 from specrank.operators import records as R
 from specrank.operators.html import LabelSpec, PageQuestions, answer, own_text, parse, text
+from specrank.session import ROWS_IN_BATCH, checkpointed
 
 from . import catalogue as cat
 
@@ -260,3 +261,15 @@ def test_parsing_holds_few_pages_at_once():
             tracemalloc.stop()
 
     assert peak(2000) < 2 * peak(400)
+
+
+def test_checkpointing_sends_python_few_pages_at_once(spark):
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([b.num_rows], pa.int64())})
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    got = [r["n"] for r in checkpointed(spark.range(5000).coalesce(1).mapInArrow(sizes, "n long")).collect()]
+    assert sum(got) == 5000 and max(got) <= ROWS_IN_BATCH
+    assert spark.conf.get(setting) == before
